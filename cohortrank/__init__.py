@@ -7,4 +7,13 @@ scores into ranks within each board, blends models and measures pick error
 with leave-one-year-out validation.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (Arrow-batched UDFs and per-partition
+# page parsing) are shipped by value, so executors need no installed copy of
+# the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["spec"]
