@@ -42,6 +42,7 @@ def fold_moments(df: DataFrame, fold_col: str, features: Sequence[str], label: s
         for j in range(i, m):
             aggs.append(F.sum(z[i] * z[j]).alias(f"m_{i}_{j}"))
     rows = df.groupBy(fold_col).agg(*aggs).collect()
+    # Struct group keys come back as Rows; make them hashable dict-like keys.
     out = {}
     for r in rows:
         mat = np.zeros((m, m))
@@ -49,10 +50,18 @@ def fold_moments(df: DataFrame, fold_col: str, features: Sequence[str], label: s
             for j in range(i, m):
                 v = r[f"m_{i}_{j}"] or 0.0
                 mat[i, j] = mat[j, i] = v
-        out[r[fold_col]] = mat
+        key = r[fold_col]
+        out[_Key(key.asDict()) if hasattr(key, "asDict") else key] = mat
     return out
 
 
+class _Key(dict):
+    """A hashable struct key (draft_year, flags) of a moment group."""
+
+    def __hash__(self):
+        return hash(tuple(sorted(self.items())))
+
+
 @dataclass
 class LinearFit:
     terms: list[str]

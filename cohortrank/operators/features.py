@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrank.operators.joins import join_checked
 
 UNKNOWN = "Unknown"
 
@@ -38,18 +37,20 @@ def vocabulary_codes(df: DataFrame, col: str, by: Sequence[str] = (), extra: Seq
 
 
 def label_encode(df: DataFrame, col: str, out: str, by: Sequence[str] = ()) -> DataFrame:
-    """Code `col` 0..k-1 in sorted order of its distinct values, null as k, fitted per `by` group."""
+    """Code `col` 0..k-1 in sorted order of its distinct values, null as k, fitted per `by` group.
+
+    The code table has one row per distinct value; adaptive execution turns
+    the join into a broadcast when its measured size is small."""
     codes = vocabulary_codes(df, col, by)
-    sizes = codes.select(*by, "_k").distinct()
-    j = join_checked(df, codes.select(*by, F.col("value").alias(col), F.col("code").alias(out)),
-                     [*by, col], "left")
+    sizes = codes.groupBy(*by).agg(F.max("_k").alias("_k"))
+    j = df.join(codes.select(*by, F.col("value").alias(col), F.col("code").alias(out)), [*by, col], "left")
     if by:
-        j = join_checked(j, sizes, list(by), "left")
-        k = F.col("_k")
+        j = j.join(sizes, list(by), "left")
     else:
-        k = F.lit(sizes.first()["_k"] if sizes.first() is not None else 0)
-    j = j.withColumn(out, F.when(F.col(col).isNull(), F.coalesce(k, F.lit(0))).otherwise(F.col(out)))
-    return j.drop("_k") if by else j
+        # One row: the vocabulary size.
+        j = j.crossJoin(F.broadcast(sizes))
+    j = j.withColumn(out, F.when(F.col(col).isNull(), F.coalesce(F.col("_k"), F.lit(0))).otherwise(F.col(out)))
+    return j.drop("_k")
 
 
 def label_encode_unknown(train: DataFrame, test: DataFrame, col: str, out: str) -> tuple[DataFrame, DataFrame]:
@@ -57,8 +58,8 @@ def label_encode_unknown(train: DataFrame, test: DataFrame, col: str, out: str)
     codes = vocabulary_codes(train, col, extra=[UNKNOWN]).select("value", "code")
     unknown = codes.where(F.col("value") == UNKNOWN).first()["code"]
     c = codes.select(F.col("value").alias(col), F.col("code").alias(out))
-    tr = join_checked(train, c, [col], "left").withColumn(out, F.coalesce(F.col(out), F.lit(unknown)))
-    te = join_checked(test, c, [col], "left").withColumn(out, F.coalesce(F.col(out), F.lit(unknown)))
+    tr = train.join(c, [col], "left").withColumn(out, F.coalesce(F.col(out), F.lit(unknown)))
+    te = test.join(c, [col], "left").withColumn(out, F.coalesce(F.col(out), F.lit(unknown)))
     return tr, te
 
 

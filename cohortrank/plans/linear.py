@@ -30,12 +30,22 @@ def linear_training_rows(typed: DataFrame) -> DataFrame:
 
 def linear_fits(typed: DataFrame, features: Sequence[str] = tuple(spec.LINEAR_FEATURES),
                 factor: float = 0.1, folds: Sequence[int] | None = None) -> dict:
-    """Leave-one-year-out fits from one aggregate pass over the drafted rows."""
-    moments = L.fold_moments(linear_training_rows(typed), "draft_year", features, "pick")
+    """Leave-one-year-out fits from one aggregate pass.
+
+    Moments are summed per (draft_year, drafted); drafted rows train, and the
+    years seen in any group are the folds. A requested fold with no rows at
+    all is an error naming the year."""
+    kept = F.col("pick").isNotNull() & (F.col("pick") != 0)
+    grouped = typed.withColumn("_year_kept", F.struct(F.col("draft_year"), kept.alias("kept")))
+    moments = L.fold_moments(grouped, "_year_kept", features, "pick")
+    years = {k["draft_year"] for k in moments if k["draft_year"] is not None}
+    train = {k["draft_year"]: m for k, m in moments.items() if k["kept"]}
     if folds is None:
-        folds = [r[0] for r in typed.select("draft_year").where(F.col("draft_year").isNotNull())
-                 .distinct().collect()]
-    return L.fit_per_fold(moments, features, factor, folds)
+        folds = sorted(years)
+    for y in folds:
+        if y not in years:
+            raise ValueError(f"no rows for draft year {y}")
+    return L.fit_per_fold(train, features, factor, folds)
 
 
 def score_rows(typed: DataFrame, fits: dict, features: Sequence[str] = tuple(spec.LINEAR_FEATURES)) -> DataFrame:
@@ -54,7 +64,6 @@ def ranked_results(scored: DataFrame, slots: int = spec.SLOTS, inclusive: bool =
 
 def rank_linear_frame(typed: DataFrame, year: int, features=tuple(spec.LINEAR_FEATURES),
                       factor: float = 0.1) -> DataFrame:
-    T.require_year(typed, year)
     fits = linear_fits(typed, features, factor, folds=[year])
     test = typed.where(F.col("draft_year") == year)
     return ranked_results(score_rows(test, fits, features))
@@ -78,7 +87,6 @@ def fit_linear(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLD
 
 def score_linear(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir)
-    T.require_year(typed, year)
     fits = linear_fits(typed, folds=[year])
     return score_rows(typed.where(F.col("draft_year") == year), fits).select("board_id", "row_no", "score")
 
@@ -91,6 +99,8 @@ def standardized_coefficients(spark: SparkSession, data_dir: str, year: int = sp
     typed = T.typed_prospects(spark, data_dir)
     features = list(spec.LINEAR_FEATURES)
     moments = L.fold_moments(linear_training_rows(typed), "draft_year", features, "pick")
+    if year not in moments:
+        raise ValueError(f"no rows for draft year {year}")
     total = sum(m for k, m in moments.items() if k != year)
     fit = L.solve_from_moments(total, features)
     d = len(features)
@@ -158,7 +168,6 @@ def unique_ranks_frame(pred: DataFrame) -> DataFrame:
 def unique_ranks(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT) -> DataFrame:
     """Linear scores as real-valued predictions, replaced by their permutation ranks."""
     typed = T.typed_prospects(spark, data_dir)
-    T.require_year(typed, year)
     fits = linear_fits(typed, folds=[year])
     scored = score_rows(typed.where(F.col("draft_year") == year), fits)
     pred = scored.select("board_id", "row_no", F.col("score").alias("predicted"),
