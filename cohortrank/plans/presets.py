@@ -151,13 +151,13 @@ def fit_pairwise_ranker(spark: SparkSession, data_dir: str, year: int = spec.DEF
 
 
 def rank_pairwise(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
-                  rounds: int = 50) -> DataFrame:
+                  rounds: int = 10) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
     return rank_pairwise_frame(typed, year, rounds)
 
 
-def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
     """Boosted board per held-out year; `rounds` per fold (see the notes on run time)."""
     typed = T.typed_prospects(spark, data_dir).persist()
     parts = [rank_pairwise_frame(typed, y, rounds) for y in _folds(typed)]
@@ -238,7 +238,8 @@ def rank_neural_frame(typed: DataFrame, year: int, epochs: int = 20, seed: int =
     return neural_results(d.where(F.col("part") == "test"), nets)
 
 
-def rank_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
+def rank_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 4) -> DataFrame:
+    """Learning-curve schedule (five stages of `epochs`), then real-valued picks for the year."""
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
     return rank_neural_frame(typed, year, epochs)
@@ -255,7 +256,7 @@ def fit_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLD
                                  "stage int, rows bigint, train_loss double, validation_loss double")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 4) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
     d = _features_filled(neural_inputs(typed, year))
@@ -265,7 +266,7 @@ def learning_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_
                                  "stage int, rows bigint, train_loss double, validation_loss double")
 
 
-def score_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
+def score_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 4) -> DataFrame:
     return rank_neural(spark, data_dir, year, epochs).select(*KEY, "predicted")
 
 
@@ -310,14 +311,14 @@ def blend(joined: DataFrame, cols=("linear", "pairwise", "neural")) -> DataFrame
 
 
 def join_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
-                     rounds: int = 50, epochs: int = 20) -> DataFrame:
+                     rounds: int = 10, epochs: int = 4) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir).persist()
     T.require_year(typed, year)
     return joined_predictions(typed, year, rounds, epochs)
 
 
 def rank_ensemble(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
-                  rounds: int = 50, epochs: int = 20) -> DataFrame:
+                  rounds: int = 10, epochs: int = 4) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir).persist()
     T.require_year(typed, year)
     out = blend(joined_predictions(typed, year, rounds, epochs))
