@@ -36,6 +36,14 @@ def job_path(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (never a local one)."""
+    """Reliable checkpoint into the shared folder (never a local one).
+
+    A reliable checkpoint computes its input once for the action and once more
+    to write the files; persisting first makes the second pass read the cached
+    blocks instead of rerunning the whole plan.
+    """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
