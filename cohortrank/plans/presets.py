@@ -238,7 +238,7 @@ def rank_neural_frame(typed: DataFrame, year: int, epochs: int = 20, seed: int =
     return neural_results(d.where(F.col("part") == "test"), nets)
 
 
-def rank_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 4) -> DataFrame:
+def rank_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
     """Learning-curve schedule (five stages of `epochs`), then real-valued picks for the year."""
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
@@ -256,7 +256,7 @@ def fit_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLD
                                  "stage int, rows bigint, train_loss double, validation_loss double")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 4) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
     d = _features_filled(neural_inputs(typed, year))
@@ -266,11 +266,11 @@ def learning_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_
                                  "stage int, rows bigint, train_loss double, validation_loss double")
 
 
-def score_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 4) -> DataFrame:
+def score_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
     return rank_neural(spark, data_dir, year, epochs).select(*KEY, "predicted")
 
 
-def cross_validate_neural(spark: SparkSession, data_dir: str, epochs: int = 5) -> DataFrame:
+def cross_validate_neural(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
     """All folds train together: rows are copied once per fold they train
     (the fold count is the number of draft years), and every epoch is one
     Spark job over all (fold, shard) groups."""
@@ -311,14 +311,14 @@ def blend(joined: DataFrame, cols=("linear", "pairwise", "neural")) -> DataFrame
 
 
 def join_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
-                     rounds: int = 10, epochs: int = 4) -> DataFrame:
+                     rounds: int = 50, epochs: int = 20) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir).persist()
     T.require_year(typed, year)
     return joined_predictions(typed, year, rounds, epochs)
 
 
 def rank_ensemble(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
-                  rounds: int = 10, epochs: int = 4) -> DataFrame:
+                  rounds: int = 50, epochs: int = 20) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir).persist()
     T.require_year(typed, year)
     out = blend(joined_predictions(typed, year, rounds, epochs))
