@@ -14,8 +14,10 @@ Preset rules (kept as the reference project defines them):
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from cohortrank import spec
@@ -108,14 +110,26 @@ def _fold_summary(rows: DataFrame) -> DataFrame:
     return rows.groupBy("draft_year").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("error").alias("avg_error"))
 
 
-def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One tree per held-out year (a fit per fold; the year count bounds the loop)."""
-    typed = T.typed_prospects(spark, data_dir).persist()
-    parts = [rank_tree_frame(typed, y) for y in _folds(typed)]
+def per_fold(typed: DataFrame, fit_fold, parallelism: int = 4) -> DataFrame:
+    """Run `fit_fold(typed, year)` for every held-out year and stack the results.
+
+    Folds are independent, so their fits are submitted as concurrent Spark jobs
+    from a small thread pool (as MLlib's cross-validator does); each fit is
+    still a distributed job. The fold count (draft years) bounds the loop.
+    """
+    folds = _folds(typed)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(folds)))) as pool:
+        parts = list(pool.map(inheritable_thread_target(lambda y: fit_fold(typed, y)), folds))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return _fold_summary(out)
+    return out
+
+
+def cross_validate_tree(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """One tree per held-out year, folds fitted concurrently."""
+    typed = T.typed_prospects(spark, data_dir).persist()
+    return _fold_summary(per_fold(typed, rank_tree_frame, parallelism))
 
 
 # --- pairwise ---------------------------------------------------------------
@@ -157,14 +171,11 @@ def rank_pairwise(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_H
     return rank_pairwise_frame(typed, year, rounds)
 
 
-def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
-    """Boosted board per held-out year; `rounds` per fold (see the notes on run time)."""
+def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 3,
+                            parallelism: int = 4) -> DataFrame:
+    """Boosted board per held-out year, `rounds` per fold, folds boosted concurrently."""
     typed = T.typed_prospects(spark, data_dir).persist()
-    parts = [rank_pairwise_frame(typed, y, rounds) for y in _folds(typed)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _fold_summary(out)
+    return _fold_summary(per_fold(typed, lambda t, y: rank_pairwise_frame(t, y, rounds), parallelism))
 
 
 # --- neural -------------------------------------------------------------------

@@ -128,3 +128,11 @@ def test_network_gradient_matches_finite_differences():
         p[j][idx] += 1e-6
         num = (loss(p) - loss(params)) / 1e-6
         assert abs(num - grads[j][idx]) < 1e-3
+
+
+def test_concurrent_folds_match_serial_folds(spark, small_dir):
+    from cohortrank.plans import presets
+    serial = sorted(map(tuple, presets.cross_validate_tree(spark, small_dir, parallelism=1).collect()))
+    concurrent = sorted(map(tuple, presets.cross_validate_tree(spark, small_dir, parallelism=4).collect()))
+    assert serial == concurrent
+    assert len(serial) > 1
