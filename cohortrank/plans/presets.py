@@ -348,20 +348,20 @@ def blend_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAU
     return out.select(*KEY, "draft_year", "player", "actual", "linear", "tree", "blended", "predicted", "error")
 
 
-def compare_presets_common_rules(spark: SparkSession, data_dir: str, slots: int = spec.SLOTS) -> DataFrame:
+def compare_presets_common_rules(spark: SparkSession, data_dir: str, slots: int = spec.SLOTS,
+                                 parallelism: int = 4) -> DataFrame:
     """Linear and tree fold errors under one rule: ranks capped at slots + 1,
     undrafted counted as slots + 1, every row kept."""
     typed = T.typed_prospects(spark, data_dir).persist()
     lin = LP.cross_validated_rows(typed).select("draft_year", "error").withColumn("preset", F.lit("linear"))
-    parts = []
-    for y in _folds(typed):
-        train, test = tree_inputs(typed, y)
+
+    def tree_fold(rows: DataFrame, y: int) -> DataFrame:
+        train, test = tree_inputs(rows, y)
         model = TR.fit_tree(train, spec.TREE_FEATURES, "label")
         scored = TR.score_tree(model, test, spec.TREE_FEATURES)
-        parts.append(LP.ranked_results(scored.withColumn("score", -F.col("score")), slots)
-                     .select("draft_year", "error").withColumn("preset", F.lit("tree")))
-    out = lin
-    for p in parts:
-        out = out.unionByName(p)
+        return (LP.ranked_results(scored.withColumn("score", -F.col("score")), slots)
+                .select("draft_year", "error").withColumn("preset", F.lit("tree")))
+
+    out = lin.unionByName(per_fold(typed, tree_fold, parallelism))
     return out.groupBy("preset", "draft_year").agg(F.count(F.lit(1)).alias("n_rows"),
                                                    F.avg("error").alias("avg_error"))
