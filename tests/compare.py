@@ -39,10 +39,22 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _same_value(x, y) -> bool:
+    # Sums in another order may differ in the last bit, which can move a value
+    # across the 6-decimal rounding boundary; allow one unit of that rounding.
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=0.0, abs_tol=1.5e-6)
+    return x == y
+
+
+def _same_row(x: tuple, y: tuple) -> bool:
+    return len(x) == len(y) and all(_same_value(u, v) for u, v in zip(x, y))
+
+
 def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(duck_df.columns), (list(got.columns), list(duck_df.columns))
     a, b = rows_of(got), rows_of(duck_df)
     assert len(a) == len(b), (len(a), len(b))
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not _same_row(x, y)]
     assert not diff, diff[:5]
