@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.llm.graph import components
 from cohortrank.llm.stored import shards, stored
-from cohortrank.llm.words import text_blocks, window_hashes, word_hashes
+from cohortrank.llm.words import FOLDED, text_blocks, window_hashes, word_hashes
 
 PART_TOKENS = 2_000_000
 
@@ -44,7 +44,7 @@ def _joined(blobs: pd.Series, kind: type) -> np.ndarray:
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     """The n-gram sets of a batch's texts: sorted arrays of hashes, for runs of rows."""
     for low, high, data, offsets in text_blocks(batch.column("text")):
-        words, first = word_hashes(data, offsets, fold_case=True)
+        words, first = word_hashes(data, offsets, FOLDED)
         grams, starts = window_hashes(words, first, size)
         at = np.searchsorted(starts, first)
         found = []

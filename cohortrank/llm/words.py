@@ -1,8 +1,8 @@
 """Hashes of words and of word windows, for many texts at once.
 
 Works on the UTF-8 bytes of an Arrow string column, so no Python string is made
-per word. Words are runs of bytes other than space and the controls 0x09-0x0D;
-these bytes never occur inside a multi-byte character.
+per word. Words are runs of bytes between ASCII bytes that separate them, usually
+space and the controls 0x09-0x0D; these never occur inside a multi-byte character.
 """
 
 from __future__ import annotations
@@ -18,15 +18,23 @@ SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 
 _U = np.uint64
 _BASE, _WINDOW = _U(0x9E3779B97F4A7C15), _U(0xD1342543DE82EF95)
-_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | _U(1)
-_CODES[list(SPACES)] = 0
-_FOLDED = _CODES.copy()
-_FOLDED[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
 _powers: dict[str, np.ndarray] = {}
 
 
+def _codes(breaks: tuple[int, ...], fold_case: bool) -> np.ndarray:
+    """A random odd number for each byte of a word, 0 for those between words."""
+    codes = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | _U(1)
+    if fold_case:
+        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    codes[list(breaks)] = 0
+    return codes
+
+
+EXACT, FOLDED = _codes(SPACES, False), _codes(SPACES, True)
+TERMS = _codes(tuple(b for b in range(128) if not chr(b).isalnum()), True)
+LINES = _codes((0x0A,), False)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     h = (h ^ (h >> _U(30))) * _U(0xBF58476D1CE4E5B9)
@@ -63,11 +71,11 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple
         low = high
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = EXACT) -> tuple[np.ndarray, np.ndarray]:
     """Byte position of each word, and the index of each text's first word (and the number of words)."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    space = _IS_SPACE[data]
+    space = (codes == 0)[data]
     begins = np.empty(len(data), bool)
     begins[0] = True
     begins[1:] = space[:-1]
@@ -76,15 +84,19 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and the index of each text's first word. `fold_case` equates A-Z with a-z."""
-    starts, first = word_starts(data, offsets)
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = EXACT) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and the index of each text's first word.
+
+    `codes` says what a word is: `EXACT`, `FOLDED` (equates A-Z with a-z), `TERMS`
+    (also ends at ASCII punctuation) or `LINES` (whole lines).
+    """
+    starts, first = word_starts(data, offsets, codes)
     if not len(starts):
         return np.zeros(0, np.uint64), first
     up, down = _power_tables(len(data))
-    codes = (_FOLDED if fold_case else _CODES)[data]
-    codes *= up[:len(data)]
-    return mixed(np.add.reduceat(codes, starts) * down[starts]), first
+    each = codes[data]
+    each *= up[:len(data)]
+    return mixed(np.add.reduceat(each, starts) * down[starts]), first
 
 
 def window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
