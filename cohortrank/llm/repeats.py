@@ -25,7 +25,7 @@ from cohortrank.llm.stored import shards
 from cohortrank.llm.words import text_blocks, window_hashes, word_hashes, word_starts
 
 NO_ID = np.iinfo(np.int64).max
-PACKED = "shard int, later boolean, ids binary, keys binary, counts binary, starts binary, nodes binary"
+PACKED = "shard int, later boolean, ids binary, tags binary, counts binary, starts binary, nodes binary"
 
 
 def _planes(x: np.ndarray) -> bytes:
@@ -38,36 +38,39 @@ def _unplaned(blob: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int64)
 
 
-def _packed(shard: np.ndarray, n: int, later: bool, ids: np.ndarray, keys: np.ndarray, owner: np.ndarray,
+def _packed(shard: np.ndarray, n: int, later: bool, ids: np.ndarray, tags: np.ndarray, owner: np.ndarray,
             starts: np.ndarray, nodes: np.ndarray | None) -> Iterator[tuple]:
-    """Suffixes, ordered by document, as one row of packed arrays for each shard."""
+    """Suffixes, ordered by document, as one row of packed arrays for each shard.
+
+    Of a node's hash 7 bytes are sent, as the shard stands for the last one.
+    """
     order = np.argsort(shard.astype(np.int32), kind="stable")
     at = np.searchsorted(shard[order], np.arange(n + 1))
     for k in np.flatnonzero(np.diff(at)):
         mine = order[at[k]:at[k + 1]]
         who, count = np.unique(owner[mine], return_counts=True)
-        yield (int(k), later, ids[who].tobytes(), keys[who].tobytes(), count.astype(np.int32).tobytes(),
-               _planes(starts[mine]), nodes[mine].tobytes() if nodes is not None else b"")
+        yield (int(k), later, ids[who].tobytes(), tags[who].tobytes(), count.astype(np.int32).tobytes(),
+               _planes(starts[mine]), nodes[mine].view(np.uint8).reshape(-1, 8)[:, :7].tobytes() if nodes is not None else b"")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 5)
     columns = zip(*rows, strict=True) if rows else [()] * 7
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                      ["shard", "later", "ids", "keys", "counts", "starts", "nodes"])
+                                      ["shard", "later", "ids", "tags", "counts", "starts", "nodes"])
 
 
 def _suffixes(size: int, n: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             all_ids = batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy()
-            all_keys = batch.column("key").to_numpy()
+            all_tags = batch.column("tag").to_numpy()
             for low, high, data, offsets in text_blocks(batch.column("text")):
                 words, first = word_hashes(data, offsets)
                 nodes, starts = window_hashes(words, first, size)
                 if not len(nodes):
                     continue
-                ids, keys = all_ids[low:high], all_keys[low:high]
+                ids, tags = all_ids[low:high], all_tags[low:high]
                 owner = np.searchsorted(first, starts, "right") - 1
                 starts = starts - first[owner]
                 by_id = np.argsort(ids, kind="stable")
@@ -83,19 +86,23 @@ def _suffixes(size: int, n: int):
                 sent[order[new]] = True
                 # a repeated row stands at the same place as its twin and is reported with it
                 sent |= ~later
-                rows = list(_packed((nodes[sent] >> np.uint64(33)) % np.uint64(n), n, False, ids, keys, owner[sent],
+                rows = list(_packed((nodes[sent] >> np.uint64(33)) % np.uint64(n), n, False, ids, tags, owner[sent],
                                     starts[sent], nodes[sent]))
-                rows += _packed(keys[owner[later]].view(np.uint64) % np.uint64(n), n, True, ids, keys, owner[later],
-                                starts[later], None)
+                rows += _packed(ids[owner[later]] % n, n, True, ids, tags, owner[later], starts[later], None)
                 yield _batch(rows)
     return read
 
 
+def _row_keys(ids: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """One number for the id and the tag of a row."""
+    return (ids << 16) ^ tags.astype(np.int64)
+
+
 def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document id, row key and start of each suffix."""
+    """Document id, tag and start of each suffix."""
     counts = np.frombuffer(b"".join(rows["counts"]), np.int32)
     return (np.repeat(np.frombuffer(b"".join(rows["ids"]), np.int64), counts),
-            np.repeat(np.frombuffer(b"".join(rows["keys"]), np.int64), counts),
+            np.repeat(np.frombuffer(b"".join(rows["tags"]), np.int16), counts),
             np.concatenate([_unplaned(x) for x in rows["starts"]]))
 
 
@@ -104,26 +111,30 @@ def _later_suffixes(n: int):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         found, rows = [rows[rows["later"]]], rows[~rows["later"]]
         if len(rows):
-            nodes = np.frombuffer(b"".join(rows["nodes"]), np.uint64)
+            sent = np.frombuffer(b"".join(rows["nodes"]), np.uint8).reshape(-1, 7)
+            nodes = np.zeros((len(sent), 8), np.uint8)
+            nodes[:, :7] = sent
+            nodes = nodes.view(np.uint64).ravel()
             order = np.argsort(nodes)
             same = nodes[order[1:]] == nodes[order[:-1]]
             shared = np.zeros(len(nodes), bool)
             shared[1:] |= same
             shared[:-1] |= same
             order = order[shared]
-            ids, keys, starts = _unpacked(rows)
-            nodes, ids, keys, starts = nodes[order], ids[order], keys[order], starts[order]
+            ids, tags, starts = _unpacked(rows)
+            nodes, ids, tags, starts = nodes[order], ids[order], tags[order], starts[order]
             order = np.lexsort((starts, ids, nodes))
-            nodes, ids, keys, starts = nodes[order], ids[order], keys[order], starts[order]
+            nodes, ids, tags, starts = nodes[order], ids[order], tags[order], starts[order]
             new = np.ones(len(nodes), bool)
             new[1:] = nodes[1:] != nodes[:-1]
             lead = np.flatnonzero(new)[np.cumsum(new) - 1] if len(nodes) else order
             later = (ids != ids[lead]) | (starts != starts[lead])
-            ids, keys, starts = ids[later], keys[later], starts[later]
-            order = np.lexsort((starts, keys))
-            keys, starts = keys[order], starts[order]
-            who, owner = np.unique(keys, return_inverse=True)
-            packed = _packed(keys.view(np.uint64) % np.uint64(n), n, True, who, who, owner, starts, None)
+            ids, tags, starts = ids[later], tags[later], starts[later]
+            order = np.lexsort((starts, tags, ids))
+            ids, tags, starts = ids[order], tags[order], starts[order]
+            new = np.ones(len(ids), bool)
+            new[1:] = (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])
+            packed = _packed(ids % n, n, True, ids[new], tags[new], np.cumsum(new) - 1, starts, None)
             found.append(pd.DataFrame(packed, columns=rows.columns))
         return pd.concat(found)
     return find
@@ -132,13 +143,15 @@ def _later_suffixes(n: int):
 def _cut(size: int):
     """Drop the covered words of one shard's documents and join the others by single spaces."""
     def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
-        _, keys, starts = _unpacked(found.to_pandas()) if len(found) else (None, *[np.zeros(0, np.int64)] * 2)
+        ids, tags, starts = _unpacked(found.to_pandas()) if len(found) else [np.zeros(0, np.int64)] * 3
+        keys = _row_keys(ids, tags)
         order = np.argsort(keys, kind="stable")
         keys, starts = keys[order], starts[order]
         out = []
         docs = docs.combine_chunks()
         for batch in docs.to_batches():
-            row_keys = batch.column("key").to_numpy()
+            row_keys = _row_keys(batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy(),
+                                 batch.column("tag").to_numpy())
             for low, high, data, offsets in text_blocks(batch.column("text")):
                 begins, first = word_starts(data, offsets)
                 n = len(begins)
@@ -194,12 +207,12 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     in both are not earlier than each other, so repeated rows keep their text.
     """
     n = shards(docs, 2)
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    found = (keyed.mapInArrow(_suffixes(size, n), PACKED).groupBy("shard")
+    # the tag tells rows apart that share an id but not a text
+    tagged = docs.select("doc_id", "text", F.expr("cast(pmod(xxhash64(text), 32768) as smallint)").alias("tag"))
+    found = (tagged.mapInArrow(_suffixes(size, n), PACKED).groupBy("shard")
              .applyInPandas(_later_suffixes(n), PACKED))
-    shard = F.expr(f"cast(case when key >= 0 then key % {n} else "
-                   f"(key % {n} + {(1 << 64) % n} + {n}) % {n} end as int)")
-    return (keyed.withColumn("shard", shard).groupBy("shard").cogroup(found.groupBy("shard"))
+    shard = F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))), F.lit(n)).cast("int")
+    return (tagged.withColumn("shard", shard).groupBy("shard").cogroup(found.groupBy("shard"))
             .applyInArrow(_cut(size), "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
