@@ -116,6 +116,8 @@ def _table(parts: list[tuple[np.ndarray, np.ndarray]], missing: float) -> tuple[
 
 def fit_models(counts: pd.DataFrame) -> CharacterModels:
     """Models from rows `lang`, `gram`, `n`. Shorter n-grams count by how many different characters precede them."""
+    if counts.empty:
+        return CharacterModels([], [], [], 1, np.zeros(0), np.zeros(0))
     languages = sorted(counts["lang"].unique())
     grams, contexts, own = [[] for _ in range(ORDER)], [[] for _ in range(ORDER)], []
     letters = 2

@@ -85,7 +85,7 @@ def signature_rules() -> list[dict]:
               "pattern": "(?:licensed|released) under (?:the |a )?[^ ]+(?: [^ ]+)? license"}]
     for line in LICENSES.strip().splitlines():
         label, keyword, name, version, short = (x.strip() for x in line.split("|"))
-        given = f"(?: version| v)? {version}" if version else ""
+        given = f"(?: version)? (?:v ?)?{version}" if version else ""
         for priority, strength, form in FORMS:
             rules.append({"label": label, "priority": priority, "strength": strength,
                           "keyword": short if "{short}" in form else keyword,

@@ -117,15 +117,15 @@ class LineField:
         return np.array(labels[::-1][:len(features)], bool)
 
 
-def fit_field(chains: list[np.ndarray], labels: list[int], steps: int = 150, penalty: float = 1e-3) -> LineField:
+def fit_field(chains: list[np.ndarray], labels: list[int], width: int, steps: int = 150, penalty: float = 1e-3) -> LineField:
     """Fit on lines of texts that share one label, by the gradient of the conditional likelihood.
 
-    Long texts are cut into chains of `SEGMENT` lines.
+    Long texts are cut into chains of `SEGMENT` lines. Without any line, all count as content.
     """
     cut = [(c[k:k + SEGMENT], y) for c, y in zip(chains, labels, strict=True) for k in range(0, len(c), SEGMENT)]
     if not cut:
-        return LineField(np.ones(1), np.zeros((2, 2)))
-    n, width = len(cut), cut[0][0].shape[1]
+        return LineField(np.zeros(width), np.zeros((2, 2)))
+    n = len(cut)
     x, real = np.zeros((n, SEGMENT, width)), np.zeros((n, SEGMENT), bool)
     y = np.array([label for _, label in cut])
     for k, (c, _) in enumerate(cut):
@@ -179,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> LineField
     rows = sample.mapInArrow(document_lines, "label int, lines binary").toPandas()
     width = read_lines(np.zeros(0, np.uint8), np.zeros(1, np.int64)).features.shape[1]
     return fit_field([np.frombuffer(b, np.uint8).reshape(-1, width).astype(np.float64) for b in rows["lines"]],
-                     rows["label"].tolist())
+                     rows["label"].tolist(), width)
 
 
 def _judged(model: LineField, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:

@@ -127,9 +127,9 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     # the plan has a few rows per length, so its size is bounded by the capacity
     placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & (ranked["_rank"] >= plan["_low"])
                          & (ranked["_rank"] < plan["_high"])).drop(plan["length"])
-    return (placed.withColumn("sequence_id", F.expr("_first + (_rank - _low) div _each"))
-            .withColumn("offset", F.expr("_at + (_rank - _low) % _each * length"))
-            .drop("_part", "_nth", "_before", "_rank", "_low", "_high", "_first", "_each", "_at"))
+    return placed.select(*[c for c in pieces.columns if c not in ("_part", "sequence_id", "offset")],
+                         F.expr("_first + (_rank - _low) div _each").alias("sequence_id"),
+                         F.expr("_at + (_rank - _low) % _each * length").alias("offset"))
 
 
 def default_tokenizer() -> str:
