@@ -113,15 +113,17 @@ def assemble(cols: Sequence[str], bias: bool = False) -> Column:
     return F.array(*parts)
 
 
-def exact_sample_flag(df: DataFrame, keys: Sequence[str], size_of_n, seed: int, out: str) -> DataFrame:
+def exact_sample_flag(df: DataFrame, keys: Sequence[str], size_of_n, seed: int, out: str,
+                      salt: float = 0.0) -> DataFrame:
     """Mark exactly size_of_n(n) rows, chosen by a seeded hash of the keys.
 
     Rows are ordered by (hash, keys). Counting rows per 16-bit hash prefix
     (a table of at most 65,536 rows) locates the prefix where the cut falls;
     only that prefix's rows are ranked by a window. The choice depends on
-    the seed and the keys alone, never on partitioning.
+    the seed, the salt and the keys alone, never on partitioning. Draws with
+    different salts are independent.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+    h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(k) for k in keys])
     prefix = F.shiftrightunsigned(h, 48)
     d = df.withColumn("_h", h).withColumn("_p", prefix)
     counts = d.groupBy("_p").agg(F.count(F.lit(1)).alias("_c")).collect()

@@ -1,4 +1,4 @@
-"""Join helpers with explicit strategies."""
+"""A join that spreads hot groups over several tasks."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be broadcast after its size has been checked.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join, broadcasting `small` only after counting it; above the limit the
-    planner's shuffle join is used instead."""
-    n = small.count()
-    right = F.broadcast(small) if n <= max_rows else small
-    return big.join(right, on, how)
-
 
 def salted_group_join(many: DataFrame, few: DataFrame, group: Sequence[str], salts: int,
                       salt_of: Column, how: str = "inner") -> DataFrame:

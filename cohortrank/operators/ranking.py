@@ -9,7 +9,8 @@ Two strategies, chosen by whether the rank is capped:
 * `rank_within` gives every row its exact position 1..n. Rows are range
   partitioned on (group, order), so a hot group is split over many tasks; each
   task numbers its slice and adds the sizes of the earlier slices of the same
-  group.
+  group. The sliced rows are checkpointed first: range boundaries come from a
+  sample, so slices computed twice need not agree.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortrank import spec
+from cohortrank.plans.workspace import cut_lineage
 
 
 def order_by(score: str, descending: bool = False, tie: Sequence[str] = ("row_no",)) -> list[Column]:
@@ -58,7 +60,7 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], out:
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [F.col(b).asc_nulls_first() for b in by] + list(order)
-    sliced = df.repartitionByRange(n, *sort_exprs).withColumn("_slice", F.spark_partition_id())
+    sliced = cut_lineage(df.repartitionByRange(n, *sort_exprs).withColumn("_slice", F.spark_partition_id()))
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order)))
     sizes = sliced.groupBy(*by, "_slice").agg(F.count(F.lit(1)).alias("_n"))

@@ -96,7 +96,7 @@ def sample_exact(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HO
                  fraction: float = 0.4, seed: int = 7) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir).select(*KEY, "draft_year")
     train = typed.where(F.col("draft_year").isNull() | (F.col("draft_year") != year))
-    flagged = X.exact_sample_flag(train, KEY, lambda n: math.floor(n * fraction + 1e-9), seed, "_in")
+    flagged = X.exact_sample_flag(train, KEY, lambda n: math.floor(n * fraction + 1e-9), seed, "_in", fraction)
     return flagged.where("_in").select(*KEY)
 
 
@@ -123,7 +123,7 @@ def append_unknown(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add one dummy row (team and pos `Unknown`, pick 999, features 0) unless a team `Unknown` exists."""
     if rows.where(F.col("team") == X.UNKNOWN).limit(1).count() > 0:
         return rows
-    values = {"team": X.UNKNOWN, "pos": X.UNKNOWN, "pick": spec.UNRANKED_TREE}
+    values = {"team": X.UNKNOWN, "pre_draft_team": X.UNKNOWN, "pos": X.UNKNOWN, "pick": spec.UNRANKED_TREE}
     values.update({f: 0 for f in features})
     dummy = rows.sparkSession.range(1).select(*[
         F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
@@ -165,6 +165,9 @@ def labelled_training_table(spark: SparkSession, data_dir: str, year: int = spec
     train = typed.where(F.col("draft_year").isNull() | (F.col("draft_year") != year))
     if preset == "tree":
         train = append_unknown(train, spec.TREE_NUMERIC)
+        # the dummy row must not shift the codes of the real ones, so it is coded as missing
+        for c in ("team", "pos"):
+            train = train.withColumn(c, F.when(F.col("board_id").isNotNull(), F.col(c)))
         coded = X.label_encode(train, "team", "team_code")
         coded = X.label_encode(coded, "pos", "pos_code")
         rank = S.recode_unranked(F.col("pick"), spec.UNRANKED_TREE)

@@ -1,7 +1,7 @@
 """The tree, pairwise-boosted and neural presets, the ensemble, and their
 leave-one-year-out evaluation.
 
-Preset rules (kept as the reference project defines them):
+Preset rules:
 * tree: 21 features, undrafted trained as 999, codes fitted per split, each
   split filled with its own means; ranked by score descending, uncapped, and
   undrafted rows scored against pick 0.
@@ -49,7 +49,8 @@ def tree_inputs(typed: DataFrame, year: int):
     train = FP.append_unknown(train, spec.TREE_NUMERIC)
     out = []
     for part in (train, test):
-        part = X.label_encode(part, "team", "team_code")
+        # the team before the draft: the drafting team is null exactly for undrafted players
+        part = X.label_encode(part, "pre_draft_team", "team_code")
         part = X.label_encode(part, "pos", "pos_code")
         part = X.impute_mean(part, spec.TREE_NUMERIC, [])
         part = (part.withColumn("rank", S.recode_unranked(F.col("pick"), spec.UNRANKED_TREE))
@@ -171,8 +172,8 @@ def rank_pairwise(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_H
     return rank_pairwise_frame(typed, year, rounds)
 
 
-def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 3,
-                            parallelism: int = 4) -> DataFrame:
+def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 50,
+                            parallelism: int = 8) -> DataFrame:
     """Boosted board per held-out year, `rounds` per fold, folds boosted concurrently."""
     typed = T.typed_prospects(spark, data_dir).persist()
     return _fold_summary(per_fold(typed, lambda t, y: rank_pairwise_frame(t, y, rounds), parallelism))
@@ -295,7 +296,7 @@ def cross_validate_neural(spark: SparkSession, data_dir: str, epochs: int = 20)
     for p in parts[1:]:
         allp = allp.unionByName(p)
     train = allp.where(F.col("part") == "train")
-    nets, _ = train_network(train, (1.0,), epochs, model_col="_model")
+    nets, _ = train_network(train, epochs=epochs, model_col="_model")
     test = allp.where(F.col("part") == "test")
     res = neural_results(test, nets, "_model")
     return _fold_summary(res)
@@ -338,14 +339,13 @@ def rank_ensemble(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_H
 
 
 def blend_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT) -> DataFrame:
-    """Blend of the linear and single-tree presets (both cheap), ranked within boards."""
+    """Unweighted mean of all four presets' picks, ranked within boards."""
     typed = T.typed_prospects(spark, data_dir).persist()
     T.require_year(typed, year)
-    lin = LP.rank_linear_frame(typed, year).select(*KEY, "draft_year", "player", "actual",
-                                                   F.col("predicted").alias("linear"))
     tree = rank_tree_frame(typed, year).select(*KEY, F.col("predicted").alias("tree"))
-    out = blend(lin.join(tree, KEY, "inner"), ("linear", "tree"))
-    return out.select(*KEY, "draft_year", "player", "actual", "linear", "tree", "blended", "predicted", "error")
+    presets = ("linear", "pairwise", "neural", "tree")
+    out = blend(joined_predictions(typed, year).join(tree, KEY, "inner"), presets)
+    return out.select(*KEY, "draft_year", "player", "actual", *presets, "blended", "predicted", "error")
 
 
 def compare_presets_common_rules(spark: SparkSession, data_dir: str, slots: int = spec.SLOTS,

@@ -14,16 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and checkpoints.
-
-    `spark.checkpoint.dir` when the cluster names one; otherwise a folder under
-    the session's warehouse directory, which is shared storage on a cluster,
-    and it then also becomes the checkpoint folder.
-    """
+    """The shared folder for job outputs and checkpoints, as `spark.checkpoint.dir` names it."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_cohortrank_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
