@@ -10,14 +10,15 @@ where the two words stand a little apart from that are counted as near matches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortrank.llm.stored import stored
+from cohortrank.llm.stored import passing_tables, stored
 
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+Store = Callable[[DataFrame, str], DataFrame]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,14 +39,14 @@ def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
             .select("item_id", F.array_join("words", " ").alias("window"), F.size("words").alias("n")).distinct())
 
 
-def rarest_words(windows: DataFrame, texts: DataFrame) -> DataFrame:
+def rarest_words(windows: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """`window`, `n` and the word and offset of its rarest (`a`) and second rarest (`b`) place in the corpus.
 
     Windows with a word that no text has are left out. A window of one word has it in both places.
     """
     places = windows.select("window", "n").distinct().select("window", "n", F.posexplode(F.split("window", " ")).alias("at", "word"))
-    terms = stored(places.select("word").distinct(), "terms")
-    counts = stored(texts.select(F.explode(F.split("words", " ")).alias("word")).join(terms, "word")
+    terms = store(places.select("word").distinct(), "terms")
+    counts = store(texts.select(F.explode(F.split("words", " ")).alias("word")).join(terms, "word")
                     .groupBy("word").agg(F.count("*").alias("count")), "counts")
     order = Window.partitionBy("window").orderBy("count", "at")
     ranked = (places.join(counts, "word").withColumn("found", F.count("*").over(Window.partitionBy("window")))
@@ -67,11 +68,14 @@ def positional_index(texts: DataFrame, terms: DataFrame, size: int) -> DataFrame
                     F.array_join(F.slice("words", near + 1, 2 * size - 1), " ").alias("near")))
 
 
-def find_windows(texts: DataFrame, windows: DataFrame, size: int, slack: int) -> DataFrame:
-    """`row`, `window`, `start`, `n` and `exact` for each place of a window, or of its two rarest words near it."""
-    chosen = stored(rarest_words(windows, texts), "windows")
-    terms = stored(chosen.select(F.col("word_a").alias("word")).union(chosen.select("word_b")).distinct(), "terms")
-    index = stored(positional_index(texts, terms, size), "postings")
+def find_windows(texts: DataFrame, windows: DataFrame, size: int, slack: int, store: Store) -> DataFrame:
+    """`row`, `window`, `start`, `n` and `exact` for each place of a window, or of its two rarest words near it.
+
+    `store` keeps the tables that the result reads.
+    """
+    chosen = store(rarest_words(windows, texts, store), "windows")
+    terms = store(chosen.select(F.col("word_a").alias("word")).union(chosen.select("word_b")).distinct(), "terms")
+    index = store(positional_index(texts, terms, size), "postings")
     first = (index.withColumnRenamed("word", "word_a").join(chosen, "word_a")
              .withColumn("start", F.col("at") - F.col("at_a")))
     whole = F.array_join(F.slice(F.split("near", " "), F.col("start") - F.col("near_from") + 1, F.col("n")), " ")
@@ -102,7 +106,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, slack:
                               plain_words(docs["text"]).alias("_words")), "documents")
     texts = docs.where("_words != ''").select("row", F.col("_words").alias("words"))
     windows = stored(benchmark_windows(benchmark, size), "benchmark")
-    found = stored(find_windows(texts, windows, size, slack), "matches")
+    with passing_tables(docs.sparkSession) as store:
+        found = stored(find_windows(texts, windows, size, slack, store), "matches")
     exact = found.where("exact")
     before = Window.partitionBy("row").orderBy("start", "n").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max(F.expr("start + n")).over(before), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrank.llm.stored import stored
+from cohortrank.llm.stored import passing_tables, stored
 
 
 def components(edges: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
@@ -17,21 +17,23 @@ def components(edges: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     count never grows, and hot nodes meet only in aggregates and in joins whose
     other side has one row per node. Nodes must not be null.
     """
-    links = stored(edges.where(F.col(u) != F.col(v))
-                   .select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), "links")
-    before = None
-    while True:
-        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-        large = (both.where(F.col("v") > F.col("u")).join(lowest, "u")
-                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(lowest, "u")
-        links = stored(small.where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
-                       .union(lowest).where(F.col("u") != F.col("v")).distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    with passing_tables(edges.sparkSession) as store:
+        links = store(edges.where(F.col(u) != F.col(v))
+                      .select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), "links")
+        before = None
+        while True:
+            both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
+            large = (both.where(F.col("v") > F.col("u")).join(lowest, "u")
+                     .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+            lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+            small = large.join(lowest, "u")
+            links = store(small.where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+                          .union(lowest).where(F.col("u") != F.col("v")).distinct(), "links")
+            state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+            if state == before:
+                break
+            before = state
+        links = stored(links, "links")
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -18,7 +18,7 @@ found, never all pairs.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrank.llm.graph import components
-from cohortrank.llm.stored import shards, stored
+from cohortrank.llm.stored import passing_tables, shards, stored
 from cohortrank.llm.words import FOLDED, text_blocks, window_hashes, word_hashes
 
 PART_TOKENS = 2_000_000
@@ -286,13 +286,17 @@ def _tree_links(percent: int):
     return join
 
 
-def set_links(docs: DataFrame, size: int = 5, percent: int = 80, part_tokens: int = PART_TOKENS) -> DataFrame:
-    """Links `u`, `v` between classes of equal sets, enough to connect all classes that are linked at all."""
+def set_links(docs: DataFrame, size: int = 5, percent: int = 80, part_tokens: int = PART_TOKENS,
+              store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
+    """Links `u`, `v` between classes of equal sets, enough to connect all classes that are linked at all.
+
+    `store` keeps the table that the result reads.
+    """
     n = shards(docs)
     dealt = (_dealt_grams(docs, size, n).groupBy("shard")
              .applyInPandas(_shared_grams(n), "shard int, ids binary, sizes binary, counts binary, "
                                               "grams binary, classes binary"))
-    candidates = stored(dealt.groupBy("shard").applyInPandas(
+    candidates = store(dealt.groupBy("shard").applyInPandas(
         _candidates(percent), "set_id long, size long, prefix array<long>, grams binary, classes binary"), "sets")
     first = candidates.select("set_id", F.explode("prefix").alias("gram"))
     centre = first.groupBy("gram").agg(F.min("set_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
@@ -321,7 +325,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Sets are compared by 64-bit hashes of their n-grams.
     """
     sets = stored(shingle_sets(docs, size), "documents")
-    groups = components(set_links(docs, size, percent)).withColumnRenamed("node", "set_id")
+    with passing_tables(docs.sparkSession) as store:
+        groups = components(set_links(docs, size, percent, store=store)).withColumnRenamed("node", "set_id")
     classes = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("low"))
                .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     lowest = classes.groupBy("component").agg(F.min("low").alias("component_id"))
