@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortrank.llm.stored import stored
 
@@ -114,16 +115,30 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Sequences hold at most `capacity` and are filled from 0 without gaps.
     """
     spark = pieces.sparkSession
-    pieces = stored(pieces.withColumn("_part", F.spark_partition_id()), "pieces")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(capacity + 1, np.int64)  # pieces of each length so far in this task
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            order = np.argsort(lengths, kind="stable")
+            ranked = lengths[order]
+            nth = np.empty(len(lengths), np.int64)
+            nth[order] = np.arange(len(lengths)) - np.searchsorted(ranked, ranked) + seen[ranked]
+            seen += np.bincount(lengths, minlength=capacity + 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nth)], [*batch.schema.names, "_nth"])
+
     # ranks: within the part of the table that a task wrote, after those of earlier parts
-    sizes = pieces.groupBy("_part", "length").agg(F.count("*").alias("_n"))
+    parts = pieces.withColumn("length", F.col("length").cast("long")).withColumn("_part", F.spark_partition_id())
+    numbered = stored(parts.mapInArrow(number, StructType([*parts.schema, StructField("_nth", LongType())])), "pieces")
+    sizes = numbered.groupBy("_part", "length").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("_part", "length", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    # written, so that Spark knows its size and moves the pieces only where this table is too large to send
+    before = stored(sizes.select("_part", "length", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")),
+                    "ranks")
+    counts = {r["length"]: r["n"] for r in before.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     plan = spark.createDataFrame(best_fit_plan(counts, capacity), "length long, _low long, _high long, "
                                                                   "_first long, _each long, _at long")
-    nth = F.row_number().over(Window.partitionBy("_part", "length").orderBy("length")) - 1
-    ranked = pieces.withColumn("_nth", nth).join(before, ["_part", "length"]).withColumn("_rank", F.expr("_before + _nth"))
+    ranked = numbered.join(before.drop("_n"), ["_part", "length"]).withColumn("_rank", F.expr("_before + _nth"))
     # the plan has a few rows per length, so its size is bounded by the capacity
     placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & (ranked["_rank"] >= plan["_low"])
                          & (ranked["_rank"] < plan["_high"])).drop(plan["length"])
