@@ -155,3 +155,26 @@ def union_cohort_files(spark: SparkSession, data_dir: str) -> DataFrame:
     both = C.union_by_name([main, coll])
     return both.select("origin", "source_file", "board_id", "row_no", "player", "pick",
                        "team_x", "team", "school", "player_link")
+
+
+def player_identities(typed: DataFrame) -> DataFrame:
+    """Rows that share a name on their board, or a person on any board, with others, and in how many other years."""
+    mark = "/Summary/"
+    person = F.when(F.col("player_link").contains(mark), F.nullif(F.substring_index("player_link", mark, -1), F.lit("")))
+    rows = typed.select("board_id", "row_no", "draft_year", "player", person.alias("person"))
+    names = (rows.groupBy("board_id", "player").agg((F.count("*") - 1).alias("same_name")).where("same_name > 0"))
+    people = (rows.where("person is not null").groupBy("person")
+              .agg((F.count("*") - 1).alias("same_person"), F.count_distinct("draft_year").alias("years"))
+              .where("same_person > 0"))
+    found = (rows.join(names, ["board_id", "player"], "left").join(people, "person", "left")
+             .where("same_name is not null or same_person is not null"))
+    others = F.col("years") - F.col("draft_year").isNotNull().cast("long")
+    return found.select("board_id", "row_no", "draft_year", "player",
+                        *[F.coalesce(c, F.lit(0)).cast("long").alias(name) for name, c in (
+                            ("same_name", F.col("same_name")), ("same_person", F.col("same_person")),
+                            ("other_years", others))])
+
+
+def audit_player_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored players whom a join by name would mix up, or who stand in several draft years."""
+    return player_identities(T.typed_prospects(spark, data_dir))

@@ -287,3 +287,23 @@ def ndcg_frame(rows: DataFrame, k: int = spec.SLOTS, slots: int = spec.SLOTS) ->
 
 def ndcg_at_k(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, k: int = spec.SLOTS) -> DataFrame:
     return ndcg_frame(rank_linear(spark, data_dir, year), k)
+
+
+def pick_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pick error and bias of the linear preset over all held-out years, by outcome, origin and position.
+
+    A negative bias means that players of the segment are ranked too early."""
+    typed = T.typed_prospects(spark, data_dir)
+    position = F.lit("other")
+    for name, flag in S.position_flags("pos").items():
+        position = F.when(flag == 1, name).otherwise(position)
+    segments = F.array(*[F.struct(F.lit(name).alias("segment"), value.alias("value")) for name, value in (
+        ("outcome", F.when(F.col("pick") == 0, "undrafted").otherwise("drafted")),
+        ("origin", F.when(F.col("league").isNotNull(), "international").otherwise("college")),
+        ("position", position))])
+    rows = cross_validated_rows(typed).join(
+        typed.select("board_id", "row_no", segments.alias("segments")), ["board_id", "row_no"])
+    return (rows.select("error", "predicted", "actual", F.explode("segments").alias("s"))
+            .groupBy("s.segment", "s.value")
+            .agg(F.count("*").alias("n"), F.avg("error").alias("mean_error"),
+                 F.avg(F.col("predicted") - F.col("actual")).alias("bias")))

@@ -88,6 +88,14 @@ def fit_tree(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOU
     return df.withColumn("depth", F.lit(model.depth)).withColumn("num_nodes", F.lit(model.numNodes))
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT) -> DataFrame:
+    """Each feature's share of the fall in squared error over the splits of the fitted tree, largest first."""
+    rows = fit_tree(spark, data_dir, year).select("feature", "importance").collect()  # one row per feature
+    rows = sorted(rows, key=lambda r: (-r["importance"], r["feature"]))
+    return spark.createDataFrame([(*r, place) for place, r in enumerate(rows, 1)],
+                                 "feature string, importance double, place int")
+
+
 def score_trees(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
@@ -172,6 +180,30 @@ def rank_pairwise(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_H
     return rank_pairwise_frame(typed, year, rounds)
 
 
+def boosting_curve_frame(model: TR.Ensemble, test: DataFrame) -> DataFrame:
+    """Ranking quality on `test` after each round: NDCG and mean pick error of the first trees alone."""
+    rounds = TR.score_rounds(model, test, spec.TREE_FEATURES)
+    by = ["round", "board_id"]
+    placed = R.capped_rank(rounds, by, R.order_by("score", descending=True), ["row_no"], out="place")
+    placed = placed.select(*by, "row_no", "place", S.actual_pick("pick").alias("actual"))
+    boards = placed.select(F.struct(*by).alias("board_id"), "row_no", F.col("place").alias("predicted"), "actual")
+    ndcg = LP.ndcg_frame(boards).groupBy("board_id.round").agg(F.avg("ndcg").alias("ndcg"))
+    predicted = S.cap_rank_inclusive("place")
+    errors = (placed.where((predicted != spec.UNRANKED_EVAL) | (F.col("actual") != spec.UNRANKED_EVAL))
+              .groupBy("round").agg(F.avg(S.abs_error(predicted, "actual")).alias("avg_error")))
+    return ndcg.join(errors, "round").select("round", "ndcg", "avg_error")
+
+
+def boosting_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
+                   rounds: int = 50) -> DataFrame:
+    """Held-out ranking quality after each boosting round of the pairwise preset."""
+    typed = T.typed_prospects(spark, data_dir)
+    T.require_year(typed, year)
+    train, test = tree_inputs(typed, year)
+    model = TR.fit_pairwise(train.where(F.col("board_id").isNotNull()), spec.TREE_FEATURES, "rank", rounds)
+    return boosting_curve_frame(model, test)
+
+
 def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 50,
                             parallelism: int = 8) -> DataFrame:
     """Boosted board per held-out year, `rounds` per fold, folds boosted concurrently."""
@@ -251,10 +283,11 @@ def rank_neural_frame(typed: DataFrame, year: int, epochs: int = 20, seed: int =
 
 
 def rank_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
-    """Learning-curve schedule (five stages of `epochs`), then real-valued picks for the year."""
+    """Learning-curve schedule (five stages of `epochs`), then real-valued picks for the year and their mean error."""
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
-    return rank_neural_frame(typed, year, epochs)
+    rows = rank_neural_frame(typed, year, epochs)
+    return rows.crossJoin(F.broadcast(rows.agg(F.avg("error").alias("mean_error"))))  # one row
 
 
 def fit_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
