@@ -14,7 +14,9 @@ Preset rules:
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortrank import spec
 from cohortrank.functions import scalar as S
+from cohortrank.models import joint_boosting as JB
 from cohortrank.models import neural as N
 from cohortrank.models import trees as TR
 from cohortrank.operators import features as X
@@ -35,30 +38,30 @@ KEY = ["board_id", "row_no"]
 RESULT = ["board_id", "row_no", "draft_year", "player", "actual", "predicted", "error"]
 
 
-def _train_test(typed: DataFrame, year: int):
-    train = typed.where(F.col("draft_year").isNull() | (F.col("draft_year") != year))
-    test = typed.where(F.col("draft_year") == year)
-    return train, test
+# --- tree inputs ------------------------------------------------------------
 
+def tree_folds(typed: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The 21 tree features for every held-out year: rows repeat per `model` (the year's place in `years`).
+
+    `split` is test in the held-out year; codes and means are those of the model's split."""
+    rows = FP.append_unknown(typed, spec.TREE_NUMERIC)
+    rows = rows.select("*", F.posexplode(F.array(*[F.lit(y) for y in years])).alias("model", "_year"))
+    rows = rows.withColumn("split", F.when(F.col("draft_year") == F.col("_year"), "test").otherwise("train"))
+    by = ["model", "split"]
+    # the team before the draft: the drafting team is null exactly for undrafted players
+    rows = X.label_encode(rows, "pre_draft_team", "team_code", by)
+    rows = X.label_encode(rows, "pos", "pos_code", by)
+    rows = X.impute_mean(rows, spec.TREE_NUMERIC, by)
+    rank = S.recode_unranked(F.col("pick"), spec.UNRANKED_TREE)
+    return rows.select(*by, *KEY, "draft_year", "player", "pick", rank.alias("rank"),
+                       (-rank).cast("double").alias("label"), *spec.TREE_FEATURES)
 
-# --- tree inputs ------------------------------------------------------------
 
 def tree_inputs(typed: DataFrame, year: int):
-    """Training and test rows with the 21 tree features, codes per split and own-split means."""
-    train, test = _train_test(typed, year)
-    train = FP.append_unknown(train, spec.TREE_NUMERIC)
-    out = []
-    for part in (train, test):
-        # the team before the draft: the drafting team is null exactly for undrafted players
-        part = X.label_encode(part, "pre_draft_team", "team_code")
-        part = X.label_encode(part, "pos", "pos_code")
-        part = X.impute_mean(part, spec.TREE_NUMERIC, [])
-        part = (part.withColumn("rank", S.recode_unranked(F.col("pick"), spec.UNRANKED_TREE))
-                .withColumn("label", -F.col("rank").cast("double")))
-        # Fitting passes over its input many times: materialise it once.
-        out.append(cut_lineage(part.select(*KEY, "draft_year", "player", "pick", "rank", "label",
-                                           *spec.TREE_FEATURES)))
-    return out[0], out[1]
+    """Training and test rows of one held-out year, as `tree_folds` makes them."""
+    # Fitting passes over its input many times: materialise it once.
+    rows = cut_lineage(tree_folds(typed, [year]))
+    return tuple(rows.where(F.col("split") == s).drop("model", "split") for s in ("train", "test"))
 
 
 def tree_results(scored: DataFrame, unranked_as: int = 0) -> DataFrame:
@@ -204,11 +207,21 @@ def boosting_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_
     return boosting_curve_frame(model, test)
 
 
-def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 50,
-                            parallelism: int = 8) -> DataFrame:
-    """Boosted board per held-out year, `rounds` per fold, folds boosted concurrently."""
-    typed = T.typed_prospects(spark, data_dir).persist()
-    return _fold_summary(per_fold(typed, lambda t, y: rank_pairwise_frame(t, y, rounds), parallelism))
+def pairwise_fold_scores(typed: DataFrame, rounds: int = 50, eta: float = 0.1, max_depth: int = 6) -> DataFrame:
+    """Every row with the `score` of the model boosted on all other draft years; the models grow together."""
+    years, width = _folds(typed), len(spec.TREE_FEATURES)
+    rows = tree_folds(typed, years).where(F.col("board_id").isNotNull()).drop("label")
+    # each model's rows are read in every round
+    rows = cut_lineage(JB.with_bins(cut_lineage(rows), spec.TREE_FEATURES, len(years), F.col("split") == "train"))
+    train = rows.where(F.col("split") == "train")
+    trees = JB.fit_pairwise(train, len(years), width, rounds, eta, max_depth)
+    return (rows.where(F.col("split") == "test").withColumn("score", JB.score(trees, width, max_depth, eta))
+            .drop("model", "split", "bins", "rank"))
+
+
+def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
+    """Mean pick error of the pairwise preset per held-out year, `rounds` trees per year, all years boosted together."""
+    return _fold_summary(pairwise_results(pairwise_fold_scores(T.typed_prospects(spark, data_dir), rounds)))
 
 
 # --- neural -------------------------------------------------------------------
@@ -315,38 +328,38 @@ def score_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HO
     return rank_neural(spark, data_dir, year, epochs).select(*KEY, "predicted")
 
 
+def neural_fold_rows(typed: DataFrame, epochs: int = 20) -> DataFrame:
+    """Every row with the pick predicted by the network trained on all other draft years.
+
+    All folds train together: rows are copied once per fold they train (the fold
+    count is the number of draft years), and every epoch is one Spark job."""
+    parts = [_features_filled(neural_inputs(typed, y)).withColumn("_model", F.lit(str(y))) for y in _folds(typed)]
+    rows = reduce(DataFrame.unionByName, parts)
+    nets, _ = train_network(rows.where(F.col("part") == "train"), epochs=epochs, model_col="_model")
+    return neural_results(rows.where(F.col("part") == "test"), nets, "_model")
+
+
 def cross_validate_neural(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
-    """All folds train together: rows are copied once per fold they train
-    (the fold count is the number of draft years), and every epoch is one
-    Spark job over all (fold, shard) groups."""
-    typed = T.typed_prospects(spark, data_dir).persist()
-    folds = _folds(typed)
-    parts = []
-    for y in folds:
-        d = _features_filled(neural_inputs(typed, y)).withColumn("_model", F.lit(str(y)))
-        parts.append(d)
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    train = allp.where(F.col("part") == "train")
-    nets, _ = train_network(train, epochs=epochs, model_col="_model")
-    test = allp.where(F.col("part") == "test")
-    res = neural_results(test, nets, "_model")
-    return _fold_summary(res)
+    """Mean pick error of the neural preset per held-out year."""
+    return _fold_summary(neural_fold_rows(T.typed_prospects(spark, data_dir).persist(), epochs))
 
 
 # --- ensemble ---------------------------------------------------------------
 
-def joined_predictions(typed: DataFrame, year: int, rounds: int = 50, epochs: int = 20) -> DataFrame:
-    """Linear, pairwise and neural (as unique ranks) predictions, inner-joined by board row."""
-    lin = LP.rank_linear_frame(typed, year).select(*KEY, "draft_year", "player", "actual",
-                                                   F.col("predicted").alias("linear"))
-    pw = rank_pairwise_frame(typed, year, rounds).select(*KEY, F.col("predicted").alias("pairwise"))
-    nn = rank_neural_frame(typed, year, epochs).select(*KEY, "predicted", "actual")
-    nn = LP.unique_ranks_frame(nn).select(*KEY, F.col("rank").alias("neural"))
+def join_results(linear: DataFrame, pairwise: DataFrame, neural: DataFrame) -> DataFrame:
+    """One row per board row that all three presets left: their places, the neural one as unique ranks."""
+    lin = linear.select(*KEY, "draft_year", "player", "actual", F.col("predicted").alias("linear"))
+    pw = pairwise.select(*KEY, F.col("predicted").alias("pairwise"))
+    nn = LP.unique_ranks_frame(neural.select(*KEY, "predicted", "actual")).select(*KEY, F.col("rank").alias("neural"))
     return lin.join(pw, KEY, "inner").join(nn, KEY, "inner")
 
 
+def joined_predictions(typed: DataFrame, year: int, rounds: int = 50, epochs: int = 20) -> DataFrame:
+    """Linear, pairwise and neural predictions of one held-out year."""
+    return join_results(LP.rank_linear_frame(typed, year), rank_pairwise_frame(typed, year, rounds),
+                        rank_neural_frame(typed, year, epochs))
+
+
 def blend(joined: DataFrame, cols=("linear", "pairwise", "neural")) -> DataFrame:
     """Unweighted mean of the presets' picks, then unique ranks of the blend per board."""
     avg = sum((F.col(c).cast("double") for c in cols), F.lit(0.0)) / len(cols)
@@ -355,6 +368,13 @@ def blend(joined: DataFrame, cols=("linear", "pairwise", "neural")) -> DataFrame
     return ranked.withColumn("error", S.abs_error("predicted", "actual").cast("int"))
 
 
+def cross_validate_ensemble(spark: SparkSession, data_dir: str, rounds: int = 50, epochs: int = 20) -> DataFrame:
+    """Mean pick error of the blended presets per held-out year, each preset fitted anew without that year."""
+    typed = T.typed_prospects(spark, data_dir).persist()
+    pairwise = pairwise_results(pairwise_fold_scores(typed, rounds))
+    return _fold_summary(blend(join_results(LP.cross_validated_rows(typed), pairwise, neural_fold_rows(typed, epochs))))
+
+
 def join_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
                      rounds: int = 50, epochs: int = 20) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir).persist()
@@ -382,19 +402,23 @@ def blend_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAU
 
 
 def compare_presets_common_rules(spark: SparkSession, data_dir: str, slots: int = spec.SLOTS,
-                                 parallelism: int = 4) -> DataFrame:
-    """Linear and tree fold errors under one rule: ranks capped at slots + 1,
+                                 parallelism: int = 4, rounds: int = 50, epochs: int = 20) -> DataFrame:
+    """Fold errors of all four presets under one rule: ranks capped at slots + 1,
     undrafted counted as slots + 1, every row kept."""
     typed = T.typed_prospects(spark, data_dir).persist()
-    lin = LP.cross_validated_rows(typed).select("draft_year", "error").withColumn("preset", F.lit("linear"))
 
     def tree_fold(rows: DataFrame, y: int) -> DataFrame:
         train, test = tree_inputs(rows, y)
-        model = TR.fit_tree(train, spec.TREE_FEATURES, "label")
-        scored = TR.score_tree(model, test, spec.TREE_FEATURES)
-        return (LP.ranked_results(scored.withColumn("score", -F.col("score")), slots)
-                .select("draft_year", "error").withColumn("preset", F.lit("tree")))
+        return TR.score_tree(TR.fit_tree(train, spec.TREE_FEATURES, "label"), test, spec.TREE_FEATURES)
+
+    def errors(scored: DataFrame, preset: str) -> DataFrame:
+        return LP.ranked_results(scored, slots).select("draft_year", "error", F.lit(preset).alias("preset"))
 
-    out = lin.unionByName(per_fold(typed, tree_fold, parallelism))
+    best_last = -F.col("score")  # boards are ranked by ascending score
+    neural = neural_fold_rows(typed, epochs).withColumnsRenamed({"actual": "pick", "predicted": "score"}).drop("error")
+    out = (LP.cross_validated_rows(typed).select("draft_year", "error", F.lit("linear").alias("preset"))
+           .unionByName(errors(per_fold(typed, tree_fold, parallelism).withColumn("score", best_last), "tree"))
+           .unionByName(errors(pairwise_fold_scores(typed, rounds).withColumn("score", best_last), "pairwise"))
+           .unionByName(errors(neural, "neural")))
     return out.groupBy("preset", "draft_year").agg(F.count(F.lit(1)).alias("n_rows"),
                                                    F.avg("error").alias("avg_error"))
