@@ -368,11 +368,15 @@ def blend(joined: DataFrame, cols=("linear", "pairwise", "neural")) -> DataFrame
     return ranked.withColumn("error", S.abs_error("predicted", "actual").cast("int"))
 
 
-def cross_validate_ensemble(spark: SparkSession, data_dir: str, rounds: int = 50, epochs: int = 20) -> DataFrame:
-    """Mean pick error of the blended presets per held-out year, each preset fitted anew without that year."""
-    typed = T.typed_prospects(spark, data_dir).persist()
+def blended_fold_rows(typed: DataFrame, rounds: int = 50, epochs: int = 20) -> DataFrame:
+    """Blended places of every held-out year, each preset fitted anew without that year."""
     pairwise = pairwise_results(pairwise_fold_scores(typed, rounds))
-    return _fold_summary(blend(join_results(LP.cross_validated_rows(typed), pairwise, neural_fold_rows(typed, epochs))))
+    return blend(join_results(LP.cross_validated_rows(typed), pairwise, neural_fold_rows(typed, epochs)))
+
+
+def cross_validate_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pick error of the blended linear, pairwise and neural presets per held-out year."""
+    return _fold_summary(blended_fold_rows(T.typed_prospects(spark, data_dir).persist()))
 
 
 def join_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
@@ -401,12 +405,9 @@ def blend_predictions(spark: SparkSession, data_dir: str, year: int = spec.DEFAU
     return out.select(*KEY, "draft_year", "player", "actual", *presets, "blended", "predicted", "error")
 
 
-def compare_presets_common_rules(spark: SparkSession, data_dir: str, slots: int = spec.SLOTS,
-                                 parallelism: int = 4, rounds: int = 50, epochs: int = 20) -> DataFrame:
-    """Fold errors of all four presets under one rule: ranks capped at slots + 1,
-    undrafted counted as slots + 1, every row kept."""
-    typed = T.typed_prospects(spark, data_dir).persist()
-
+def common_rule_errors(typed: DataFrame, slots: int = spec.SLOTS, rounds: int = 50, epochs: int = 20) -> DataFrame:
+    """Pick errors of all four presets in every held-out year under one rule: ranks capped
+    at slots + 1, undrafted counted as slots + 1, every row kept."""
     def tree_fold(rows: DataFrame, y: int) -> DataFrame:
         train, test = tree_inputs(rows, y)
         return TR.score_tree(TR.fit_tree(train, spec.TREE_FEATURES, "label"), test, spec.TREE_FEATURES)
@@ -416,9 +417,14 @@ def compare_presets_common_rules(spark: SparkSession, data_dir: str, slots: int
 
     best_last = -F.col("score")  # boards are ranked by ascending score
     neural = neural_fold_rows(typed, epochs).withColumnsRenamed({"actual": "pick", "predicted": "score"}).drop("error")
-    out = (LP.cross_validated_rows(typed).select("draft_year", "error", F.lit("linear").alias("preset"))
-           .unionByName(errors(per_fold(typed, tree_fold, parallelism).withColumn("score", best_last), "tree"))
-           .unionByName(errors(pairwise_fold_scores(typed, rounds).withColumn("score", best_last), "pairwise"))
-           .unionByName(errors(neural, "neural")))
-    return out.groupBy("preset", "draft_year").agg(F.count(F.lit(1)).alias("n_rows"),
-                                                   F.avg("error").alias("avg_error"))
+    return (LP.cross_validated_rows(typed).select("draft_year", "error", F.lit("linear").alias("preset"))
+            .unionByName(errors(per_fold(typed, tree_fold).withColumn("score", best_last), "tree"))
+            .unionByName(errors(pairwise_fold_scores(typed, rounds).withColumn("score", best_last), "pairwise"))
+            .unionByName(errors(neural, "neural")))
+
+
+def compare_presets_common_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pick error per preset and held-out year, all presets under the same cap and row filter."""
+    errors = common_rule_errors(T.typed_prospects(spark, data_dir).persist())
+    return errors.groupBy("preset", "draft_year").agg(F.count(F.lit(1)).alias("n_rows"),
+                                                      F.avg("error").alias("avg_error"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.models import joint_boosting as JB
 from cohortrank.plans import presets
+from cohortrank.sources import tables as T
 
 
 def test_first_split_is_the_best_of_all(spark):
@@ -51,3 +52,17 @@ def test_folds_learn_and_do_not_depend_on_each_other(spark):
     a, b = ({r["row_no"]: round(r["score"], 6) for r in d.where("draft_year = 2012").collect()}
             for d in (together, presets.pairwise_fold_scores(other, rounds=4)))
     assert a == b and len(a) == 120
+
+
+def test_presets_meet_on_the_same_rows(spark, small_dir):
+    typed = T.typed_prospects(spark, small_dir).where("draft_year in (2015, 2017)").cache()
+    n = {r["draft_year"]: r["count"] for r in typed.groupBy("draft_year").count().collect()}
+    errors = presets.common_rule_errors(typed, rounds=1, epochs=1).groupBy("preset", "draft_year").count().collect()
+    assert {(r["preset"], r["draft_year"]): r["count"] for r in errors} == {
+        (p, y): k for p in ("linear", "tree", "pairwise", "neural") for y, k in n.items()}
+    blended = presets.blended_fold_rows(typed, rounds=1, epochs=1).cache()
+    drafted = typed.where("pick > 0").join(blended, ["board_id", "row_no"], "left_anti")
+    assert drafted.count() == 0  # only agreed undrafted rows drop out
+    ranks = blended.groupBy("board_id").agg(F.count("*").alias("n"), F.count_distinct("predicted").alias("d"),
+                                            F.max("predicted").alias("m"))
+    assert ranks.where("n != d or n != m").count() == 0
