@@ -10,6 +10,8 @@ or line breaks.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,8 +114,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "doc_id",
         F.when(F.col("words") == "", 0).otherwise(_spaces(F.col("words")) + 1).cast("long").alias("n_words"),
         # a word before the text keeps a phrase at its start from being the first cut
-        F.when(F.col("words").contains("licen"), F.concat(F.lit("^ "), "words", F.lit(" "))).alias("text"))
-    cuts = F.split("text", f"(?= (?:{'|'.join(PHRASES.values())}) )")
+        F.when(reduce(or_, [F.col("words").contains(k) for k in sorted({r["keyword"] for r in signature_rules()})]),
+               F.concat(F.lit("^ "), "words", F.lit(" "))).alias("text"))
+    cuts = F.when(F.col("text").contains("licen"), F.split("text", f"(?= (?:{'|'.join(PHRASES.values())}) )"))
     rows = rows.withColumn("cuts", cuts).withColumn("n_base", F.coalesce(F.size("cuts") - 1, F.lit(0)).cast("long"))
     base = F.filter(F.array(*[F.when(F.col("text").contains(f" {p} "), F.lit(k)) for k, p in PHRASES.items()]),
                     lambda x: x.isNotNull())

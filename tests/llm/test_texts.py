@@ -98,6 +98,19 @@ def test_license_mentions(spark):
     assert licenses.scan_licenses(D.table(spark, [])[0]).count() == 0
 
 
+@pytest.fixture(scope="module")
+def license_labels(spark):
+    def labels(texts):
+        docs = D.table(spark, list(enumerate(texts)))[0].where("doc_id is not null").dropDuplicates(["doc_id"])
+        return [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+    return labels
+
+
+def test_licenses_named_without_the_word(license_labels):
+    assert license_labels(["Released under CC BY-SA 4.0", "CC0 1.0", "Fahrt mit dem Rad under way"]) == [
+        "cc-by-sa-4.0", "cc0-1.0", ""]
+
+
 def test_line_counts_match_brute_force(spark):
     docs, rows = D.table(spark)
     want = Counter()
