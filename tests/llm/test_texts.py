@@ -111,6 +111,25 @@ def test_licenses_named_without_the_word(license_labels):
         "cc-by-sa-4.0", "cc0-1.0", ""]
 
 
+def test_short_names_and_license_texts(license_labels):
+    want = {
+        "Licensed under GPL-3.0": "gpl-3.0", "GPLv2": "gpl-2.0", "License: MPL-2.0": "mpl-2.0",
+        "licensed under the LGPL v2.1 or later": "lgpl-2.1", "Apache 2.0 licence": "apache-2.0",
+        "released under the BSD license": "bsd", "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software":
+            "bsl-1.0",
+        "Redistributions of source code must retain the above copyright notice": "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice. "
+        "2. Redistributions in binary form must reproduce it. 3. Neither the name of the copyright holder nor the names "
+        "of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License": "gpl,gpl-3.0"}
+    assert license_labels(want) == list(want.values())
+
+
 def test_line_counts_match_brute_force(spark):
     docs, rows = D.table(spark)
     want = Counter()
