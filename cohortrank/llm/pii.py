@@ -33,12 +33,20 @@ _LOOK = "АВЕКМНОРСТХУаеорсхуіјѕԁΑΒΕΖΗΙΚΜΝΟΡΤ
 _LIKE = "ABEKMHOPCTXYaeopcxyijsdABEZHIKMNOPTYXo"
 _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT_WORD = "|".join(_DIGITS)
-_DIGIT_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{_DIGIT_WORD})(?:[ -]+(?:{_DIGIT_WORD})\b){{3,}}", re.IGNORECASE)
+_DIGIT_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{_DIGIT_WORD})\b(?:[ -]+(?:{_DIGIT_WORD})\b)*", re.IGNORECASE)
+# spelled and plain digits with spaces, hyphens or dots of any form between them
+_DIGIT_ITEM = rf"(?:(?:{_DIGIT_WORD})\b|[0-9]+)"
+_NUMBER = re.compile(
+    rf"\b(?:plus[ -]+(?=(?:{_DIGIT_WORD})\b))?{_DIGIT_ITEM}"
+    rf"(?:(?:[ -]+|\.|\s+dot\s+|\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*){_DIGIT_ITEM})+", re.IGNORECASE)
 _WORD = re.compile(r"[A-Za-z]+")
+_HOST = r"[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*?\s+dot\s+"
+# a bare `at` needs a domain after it; "at the dot on the map" has none
 _SIGN = re.compile(
     r"\s*[\[({<]\s*(?P<at>at|@)\s*[\])}>]\s*|\s*[\[({<]\s*(?P<dot>dot|\.)\s*[\])}>]\s*"
-    r"|(?<=[A-Za-z0-9])\s+(?P<at_word>at)\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*?\s+dot\s+"
-    r"(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at)\b)"
+    r"|(?<=[A-Za-z0-9])\s+(?P<at_word>at)\s+(?="
+    rf"{_HOST}(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at)\b"
+    rf"|(?!(?:the|an?|each|every|this|that|any|polka)\s+dot\b){_HOST}[A-Za-z]{{2,}}\b)"
     r"|(?<=[A-Za-z0-9])\s+(?P<dot_word>dot)\s+(?=[A-Za-z0-9])", re.IGNORECASE)
 
 
@@ -119,17 +127,27 @@ def _spelled(match: re.Match) -> tuple[int, int, str]:
     return match.start(), match.end(), "".join("+" if w == "plus" else _DIGITS[w] for w in words)
 
 
+def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """Edits that turn spelled digits into plain ones, in numbers of four digits or more."""
+    edits = []
+    for m in _NUMBER.finditer(text):
+        runs = [_spelled(r) for r in _DIGIT_RUN.finditer(text, m.start(), m.end())]
+        if runs and len(_digits(m[0])) + sum(len(_digits(new)) for _, _, new in runs) > 3:
+            edits += runs
+    return edits
+
+
 def rewrite(text: str) -> Rewritten | None:
     """The text with its disguises undone, or None if it has none."""
     plain = _look_alikes(text)
     low = plain.lower() if plain.isascii() or len(plain.lower()) == len(plain) else plain
     signs = "dot" in low or re.search(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]", low) is not None
-    spelled = sum(low.count(w) for w in _DIGITS) > 3
+    spelled = _spelled_digits(plain) if any(w in low for w in _DIGITS) else []
     if plain is text and not signs and not spelled:
         return None
     out = Rewritten(plain, np.arange(len(plain)), np.arange(1, len(plain) + 1))
     if spelled:
-        out = out.replace([_spelled(m) for m in _DIGIT_RUN.finditer(out.text)])
+        out = out.replace(spelled)
     if signs:
         out = out.replace([(m.start(), m.end(), "@" if m["at"] or m["at_word"] else ".")
                            for m in _SIGN.finditer(out.text)])

@@ -62,6 +62,10 @@ def test_packed_ids_round_trip(spark):
     ("write to jane.doe at example dot com now", "email", "jane.doe at example dot com"),
     ("jane [at] site (dot) example [dot] org.", "email", "jane [at] site (dot) example [dot] org"),
     ("call plus one five five five oh one two three four", "phone", "plus one five five five oh one two three four"),
+    ("host one nine two dot one six eight dot zero dot one is up", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("host 192 dot one six eight.zero [dot] 1 is up", "ip", "192 dot one six eight.zero [dot] 1"),
+    ("ask jane at example dot ca today", "email", "jane at example dot ca"),
+    ("ask jane at mail dot example dot dev", "email", "jane at mail dot example dot dev"),
     ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
     ("at １０.0.0.1 now", "ip", "１０.0.0.1")])
 def test_disguised_identifiers_map_back(text, kind, found):
@@ -70,6 +74,10 @@ def test_disguised_identifiers_map_back(text, kind, found):
     assert pii.redacted(text, spans) == text.replace(found, f"[{kind.upper()}]")
 
 
+def test_prose_with_dots_is_no_address():
+    assert not pii.find_spans("look at the dot on the map, at one or two polka dot dresses, and at version one dot two")
+
+
 def test_plain_identifiers_match_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}"}
     rng = random.Random(2)
