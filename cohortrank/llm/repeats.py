@@ -38,19 +38,48 @@ def _unplaned(blob: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int64)
 
 
+def _node_groups(n: int) -> int:
+    """How many groups to deal nodes into, if `n` are wanted: below 256 a power of two, as `_node_bytes` needs."""
+    return n if n >= 256 else 1 << (n - 1).bit_length()
+
+
+def _open_bits(groups: int) -> int:
+    """How many of a hash's top 8 bits differ within a group."""
+    return max(0, 9 - groups.bit_length())
+
+
+def _group_of(nodes: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each node: an equal range of hashes for each."""
+    return ((nodes >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
+
+
+def _node_bytes(nodes: np.ndarray, groups: int) -> bytes:
+    """The hashes of one group's nodes: the low 7 bytes of each, then the bits of the top ones that the group leaves open."""
+    parts = nodes.view(np.uint8).reshape(-1, 8)
+    return parts[:, :7].tobytes() + np.packbits(np.unpackbits(parts[:, 7:], axis=1)[:, 8 - _open_bits(groups):]).tobytes()
+
+
+def _nodes(blob: bytes, groups: int) -> np.ndarray:
+    """Hashes from `_node_bytes`, equal within the group only where the whole ones are."""
+    bits = _open_bits(groups)
+    n = 8 * len(blob) // (56 + bits)
+    parts = np.zeros((n, 8), np.uint8)
+    parts[:, :7] = np.frombuffer(blob[:7 * n], np.uint8).reshape(-1, 7)
+    top = np.unpackbits(np.frombuffer(blob[7 * n:], np.uint8), count=n * bits).reshape(n, bits)
+    parts[:, 7] = np.packbits(top, axis=1)[:, 0] if bits and n else 0
+    return parts.view(np.uint64).ravel()
+
+
 def _packed(shard: np.ndarray, n: int, later: bool, ids: np.ndarray, tags: np.ndarray, owner: np.ndarray,
             starts: np.ndarray, nodes: np.ndarray | None) -> Iterator[tuple]:
-    """Suffixes, ordered by document, as one row of packed arrays for each shard.
-
-    Of a node's hash 7 bytes are sent, as the shard stands for the last one.
-    """
+    """Suffixes, ordered by document, as one row of packed arrays for each of `n` shards."""
     order = np.argsort(shard.astype(np.int32), kind="stable")
     at = np.searchsorted(shard[order], np.arange(n + 1))
     for k in np.flatnonzero(np.diff(at)):
         mine = order[at[k]:at[k + 1]]
         who, count = np.unique(owner[mine], return_counts=True)
         yield (int(k), later, ids[who].tobytes(), tags[who].tobytes(), count.astype(np.int32).tobytes(),
-               _planes(starts[mine]), nodes[mine].view(np.uint8).reshape(-1, 8)[:, :7].tobytes() if nodes is not None else b"")
+               _planes(starts[mine]), _node_bytes(nodes[mine], n) if nodes is not None else b"")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -86,7 +115,8 @@ def _suffixes(size: int, n: int):
                 sent[order[new]] = True
                 # a repeated row stands at the same place as its twin and is reported with it
                 sent |= ~later
-                rows = list(_packed((nodes[sent] >> np.uint64(33)) % np.uint64(n), n, False, ids, tags, owner[sent],
+                groups = _node_groups(n)
+                rows = list(_packed(_group_of(nodes[sent], groups), groups, False, ids, tags, owner[sent],
                                     starts[sent], nodes[sent]))
                 rows += _packed(ids[owner[later]] % n, n, True, ids, tags, owner[later], starts[later], None)
                 yield _batch(rows)
@@ -111,10 +141,7 @@ def _later_suffixes(n: int):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         found, rows = [rows[rows["later"]]], rows[~rows["later"]]
         if len(rows):
-            sent = np.frombuffer(b"".join(rows["nodes"]), np.uint8).reshape(-1, 7)
-            nodes = np.zeros((len(sent), 8), np.uint8)
-            nodes[:, :7] = sent
-            nodes = nodes.view(np.uint64).ravel()
+            nodes = np.concatenate([_nodes(x, _node_groups(n)) for x in rows["nodes"]])
             order = np.argsort(nodes)
             same = nodes[order[1:]] == nodes[order[:-1]]
             shared = np.zeros(len(nodes), bool)

@@ -102,3 +102,14 @@ def test_empty_tables(spark):
     assert jaccard.near_duplicates(docs).count() == 0
     assert repeats.remove_repeats(docs).count() == 0
     assert decontamination.find_benchmark(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 16, 102, 200, 256, 400])
+def test_node_hashes_stay_whole_within_a_group(n):
+    groups = repeats._node_groups(n)
+    nodes = (np.arange(256, dtype=np.uint64) << np.uint64(56)) + np.uint64(12345)
+    group = repeats._group_of(nodes, groups)
+    assert group.max() < groups
+    read = {(k, x) for k in set(group.tolist())
+            for x in repeats._nodes(repeats._node_bytes(nodes[group == k], groups), groups).tolist()}
+    assert len(read) == 256
