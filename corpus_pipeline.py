@@ -21,14 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id.
+    """One row of each group of near duplicates, that with the smallest id; null ids come last.
 
-    Documents without id are kept, and of rows that share an id one stays.
+    Rows that share an id but not a text are judged each on its own.
     """
-    groups = jaccard.near_duplicates(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    row = "_".join([*docs.columns, "row"])  # longer than any other column's name
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = jaccard.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), "component_id").distinct()
+    first = (groups.join(keyed.select(row, "doc_id").distinct(), row).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row"))).alias("first"))
+             .select(F.col("first.row").alias(row)))
+    return keyed.join(first, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

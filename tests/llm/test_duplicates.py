@@ -6,6 +6,7 @@ import documents as D
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cohortrank.llm import decontamination, jaccard, repeats
 from cohortrank.llm.graph import components
 
@@ -113,3 +114,11 @@ def test_node_hashes_stay_whole_within_a_group(n):
     read = {(k, x) for k in set(group.tolist())
             for x in repeats._nodes(repeats._node_bytes(nodes[group == k], groups), groups).tolist()}
     assert len(read) == 256
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, three = "a b c d e f g h", "i j k l m n o p", "q r s t u v w x"
+    docs, _ = D.table(spark, [(2, one), (1, one), (1, two), (None, three), (None, three), (None, two), (3, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, one), (1, two), (None, three), (3, None)])
