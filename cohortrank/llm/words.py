@@ -45,7 +45,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, for positions below n."""
     if len(_powers.get("up", ())) < n:
-        size = max(n, BLOCK_BYTES)
+        size = 1 << max(n - 1, 1).bit_length()
         for name, base in (("up", _BASE), ("down", _U(pow(int(_BASE), -1, 1 << 64)))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

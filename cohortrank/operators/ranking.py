@@ -50,8 +50,8 @@ def capped_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column], keys:
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "rank",
-                num_slices: int | None = None) -> DataFrame:
-    """Exact rank 1..n within each group by `order`, which must be a total order.
+                num_slices: int | None = None, kind: str = "int") -> DataFrame:
+    """Exact rank 1..n within each group by `order`, which must be a total order; groups past 2**31 rows need `kind` long.
 
     Skew-safe: range partitioning on (group, order) splits a big group into
     contiguous slices; ranks are local row numbers plus the row counts of the
@@ -67,5 +67,5 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], out:
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     ranked = local.join(offsets, [*by, "_slice"], "inner")
-    return ranked.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop(
+    return ranked.withColumn(out, (F.col("_local") + F.col("_offset")).cast(kind)).drop(
         "_slice", "_local", "_offset")
