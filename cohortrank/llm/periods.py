@@ -160,7 +160,7 @@ def find_runs(words: np.ndarray, first: np.ndarray, least: int = 12) -> np.ndarr
     shift = np.repeat(np.arange(texts), np.diff(first))
     w = np.empty(len(words) + texts, _U)
     w[np.arange(len(words)) + shift] = words
-    w[first[1:] + np.arange(texts)] = mixed(np.arange(1, texts + 1, dtype=_U))  # parts two texts
+    w[first[1:] + np.arange(texts)] = mixed(~np.arange(texts, dtype=_U))  # parts two texts
     starts = first + np.arange(texts + 1)
     longest = int(np.diff(first).max(initial=0))
     runs = [equal_stretches(w, p, max(2 * p, 4)) for p in range(1, min(SMALL, longest // 2 + 1))]
