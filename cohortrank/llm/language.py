@@ -28,20 +28,27 @@ _letters: list[np.ndarray] = []
 
 
 def letter_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts, each as ` word word `, and where each text starts (and the end)."""
+    """Code points of all texts, each as `  word word` and a space, and where each text starts (and the end)."""
     if not _letters:
         _letters.append(np.array([chr(c).isalpha() for c in range(0x110000)]))
     texts = [(t or "").lower() for t in texts]
-    codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le", "replace"), np.uint32)
-    at = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    codes = np.frombuffer("\n\n".join(["", *texts, ""]).encode("utf-32-le", "replace"), np.uint32)
+    at = np.cumsum([0, *(len(t) + 2 for t in texts)])
     letter = _letters[0][codes]
     keep = letter.copy()
     keep[1:] |= letter[:-1]
-    keep[at] = True
+    keep[at] = keep[at + 1] = True
     codes = np.where(letter, codes, np.uint32(SPACE))[keep]
     return codes, np.concatenate([[0], np.cumsum(keep)])[at]
 
 
+def text_grams(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and text of each run of `ORDER` characters that lies in one text; a text's last space opens the next."""
+    owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    start = np.flatnonzero(np.arange(ORDER - 1, len(owner) + ORDER - 1) <= at[1:][owner])
+    return start, owner[start]
+
+
 def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the `size` characters that end at each position from the `size`-th on."""
     n = len(codes) - size + 1
@@ -58,9 +65,10 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in frame.groupby("lang", sort=False)["text"]:
             lengths = texts.str.len().cumsum() // BLOCK_CHARS
             for _, block in texts.groupby(lengths, sort=False):
-                codes, _ = letter_stream(block.tolist())
-                hashes = gram_hashes(codes, ORDER)
-                _, first, count = np.unique(hashes, return_index=True, return_counts=True)
+                codes, at = letter_stream(block.tolist())
+                start, _ = text_grams(codes, at)
+                _, first, count = np.unique(gram_hashes(codes, ORDER)[start], return_index=True, return_counts=True)
+                first = start[first]
                 grams = np.stack([codes[first + k] for k in range(ORDER)], 1) if len(first) else np.zeros((0, ORDER))
                 text = np.ascontiguousarray(grams.astype("<u4")).tobytes().decode("utf-32-le")
                 rows = [text[i:i + ORDER] for i in range(0, len(text), ORDER)]
@@ -184,12 +192,12 @@ def _identified(models: CharacterModels, texts: list[str | None], strictness: fl
     codes, at = letter_stream(texts)
     size = np.diff(at)
     unknown = np.full(len(texts), len(models.languages))
-    if not models.languages or len(codes) < ORDER:
+    start, owner = text_grams(codes, at)
+    if not models.languages or not len(start):
         return unknown, np.zeros(len(texts)), np.zeros(len(texts), bool)
-    _, first, where = np.unique(gram_hashes(codes, ORDER), return_index=True, return_inverse=True)
-    logs = models.log_probabilities(np.stack([codes[first + k] for k in range(ORDER)], 1))
+    _, first, where = np.unique(gram_hashes(codes, ORDER)[start], return_index=True, return_inverse=True)
+    logs = models.log_probabilities(np.stack([codes[start[first] + k] for k in range(ORDER)], 1))
     total = np.empty((len(texts), len(models.languages)))
-    owner = np.repeat(np.arange(len(texts)), size)[:len(where)]
     for k in range(len(models.languages)):
         total[:, k] = np.bincount(owner, logs[where, k], minlength=len(texts))
     scored = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
@@ -198,7 +206,7 @@ def _identified(models: CharacterModels, texts: list[str | None], strictness: fl
     odds = np.exp(-(nats - nats.min(axis=1, keepdims=True)) * np.minimum(scored, 50)[:, None])
     limit = models.usual + 0.5 + strictness * models.spread / np.sqrt(scored)[:, None]
     accepted = nats[np.arange(len(texts)), best] <= limit[np.arange(len(texts)), best]
-    empty = size < 2  # only the space that opens each text
+    empty = size <= 2  # only the spaces that open each text
     return (np.where(empty, unknown, best), np.where(empty, 0, 1 / odds.sum(axis=1)), accepted & ~empty)
 
 

@@ -24,7 +24,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,plain:boolean>>"
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -42,8 +42,9 @@ _NUMBER = re.compile(
 _WORD = re.compile(r"[A-Za-z]+")
 _HOST = r"[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*?\s+dot\s+"
 # a bare `at` needs a domain after it; "at the dot on the map" has none
+# white space counts from its first character on, so that a long run of it is read once
 _SIGN = re.compile(
-    r"\s*[\[({<]\s*(?P<at>at|@)\s*[\])}>]\s*|\s*[\[({<]\s*(?P<dot>dot|\.)\s*[\])}>]\s*"
+    r"(?:(?<!\s)\s+)?[\[({<]\s*(?:(?P<at>at|@)|(?P<dot>dot|\.))\s*[\])}>]\s*"
     r"|(?<=[A-Za-z0-9])\s+(?P<at_word>at)\s+(?="
     rf"{_HOST}(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at)\b"
     rf"|(?!(?:the|an?|each|every|this|that|any|polka)\s+dot\b){_HOST}[A-Za-z]{{2,}}\b)"

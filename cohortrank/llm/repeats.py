@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cohortrank.llm.stored import shards
 from cohortrank.llm.words import text_blocks, window_hashes, word_hashes, word_starts
 
+BLOCK_BYTES = 4 << 20  # larger blocks send fewer bytes
 NO_ID = np.iinfo(np.int64).max
 PACKED = "shard int, later boolean, ids binary, tags binary, counts binary, starts binary, nodes binary"
 
@@ -94,7 +95,7 @@ def _suffixes(size: int, n: int):
         for batch in batches:
             all_ids = batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy()
             all_tags = batch.column("tag").to_numpy()
-            for low, high, data, offsets in text_blocks(batch.column("text")):
+            for low, high, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 words, first = word_hashes(data, offsets)
                 nodes, starts = window_hashes(words, first, size)
                 if not len(nodes):
@@ -179,7 +180,7 @@ def _cut(size: int):
         for batch in docs.to_batches():
             row_keys = _row_keys(batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy(),
                                  batch.column("tag").to_numpy())
-            for low, high, data, offsets in text_blocks(batch.column("text")):
+            for low, high, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 begins, first = word_starts(data, offsets)
                 n = len(begins)
                 a, b = np.searchsorted(keys, row_keys[low:high]), np.searchsorted(keys, row_keys[low:high], "right")

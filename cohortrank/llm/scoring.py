@@ -21,11 +21,15 @@ def with_scores(docs: DataFrame, score: Callable, model: object, new: str, keep:
     keep = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
     schema = StructType([*docs.select(*keep).schema, *added])
 
+    # the text goes to Python once, and by its place, so that no name of its own can clash
+    sent = docs.select(*keep, *([] if "text" in keep else ["text"]))
+    at = sent.columns.index("text")
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.select(keep)
-            for low, high, data, offsets in text_blocks(batch.column("_text")):
+            kept = batch.columns[:len(keep)]
+            for low, high, data, offsets in text_blocks(batch.column(at)):
                 columns = score(model, data, offsets)
-                yield pa.RecordBatch.from_arrays([*kept.slice(low, high - low).columns, *map(pa.array, columns)],
+                yield pa.RecordBatch.from_arrays([*(c.slice(low, high - low) for c in kept), *map(pa.array, columns)],
                                                  schema.names)
-    return docs.select(*keep, docs["text"].alias("_text")).mapInArrow(read, schema)
+    return sent.mapInArrow(read, schema)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 19  # a worker needs about fifty times as much memory
 SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 
 _U = np.uint64

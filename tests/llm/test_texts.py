@@ -3,11 +3,13 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import documents as D
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -187,3 +189,25 @@ def test_models_without_labels(spark):
     unknown = language.identify(docs, language.train(docs.where("false")))
     assert {r.lang_pred for r in unknown.collect()} == {"und"}
     assert docs.where(labelled.held_out(0, 5) & docs["doc_id"].isNull()).count() == 0
+
+
+def test_a_language_does_not_depend_on_the_texts_around():
+    parts = {"en": ["the cat and the dog ate a fish", "this is what they had"], "fr": ["le chat et le chien ont une maison", "c'est la vie"]}
+    batch = pa.RecordBatch.from_pylist([{"lang": k, "text": t} for k, found in parts.items() for t in found])
+    models = language.fit_models(pa.Table.from_batches(language.count_grams(iter([batch]))).to_pandas()
+                                 .groupby(["lang", "gram"], as_index=False)["n"].sum())
+    texts = ["a", "the", "le", "", None, "42 !", "la maison", "a", "they had a fish"]
+    together = list(zip(*(x.tolist() for x in language._identified(models, texts, 6.0))))
+    backwards = list(zip(*(x.tolist() for x in language._identified(models, texts[::-1], 6.0))))[::-1]
+    alone = [tuple(x.tolist()[0] for x in language._identified(models, [t], 6.0)) for t in texts]
+    assert [b for b, *_ in together] == [b for b, *_ in backwards] == [b for b, *_ in alone]
+    assert np.allclose([s for _, s, _ in together], [s for _, s, _ in alone])
+    assert [b == len(models.languages) for b, *_ in alone] == [False, False, False, True, True, True, False, False, False]
+
+
+def test_personal_data_in_very_long_runs():
+    # made-up runs that would take hours if every place in them were tried
+    started = time.monotonic()
+    for text in ("7" * 10**6, "a dot b" + " " * 10**6 + "c", "one " * 250_000, "1." * 500_000, "( " * 500_000 + "dot"):
+        pii.find_spans(text)
+    assert time.monotonic() - started < 60
