@@ -14,10 +14,21 @@ from cohortrank.llm import decontamination, jaccard, packing, pii, toxicity
 from cohortrank.llm.stored import stored
 
 
+def _narrowed(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and all other columns as one, so that no operator's column meets one of the same name."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+
+
+def _restored(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The `columns` that a table had before `_narrowed`, in their order."""
+    return found.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a toxicity below one half."""
+    """Documents with a toxicity below one half; one without text is judged as an empty text."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return _restored(toxicity.toxicity(_narrowed(docs), model).where("toxicity < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,9 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no ten consecutive words of a benchmark item."""
+    """Documents that hold no ten consecutive words of a benchmark item; those without words stay."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return decontamination.find_benchmark(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    return _restored(decontamination.find_benchmark(_narrowed(docs), benchmark).where("n_hit = 0"), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +61,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents in pieces, each with its sequence of 1,024 tokens and its offset there."""
+    """Token ids of all documents in pieces, each with its sequence of 1,024 tokens and its offset there.
+
+    A document without text is a piece that holds only the end-of-text id.
+    """
     return packing.pack(packing.token_pieces(docs, packing.default_tokenizer()))
 
 
