@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,17 +43,32 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     return _encoders[path]
 
 
+def _counter(capacity: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that says for each of the lengths it is given how often it has seen that length before."""
+    seen = np.zeros(capacity + 1, np.int64)
+
+    def number(lengths: np.ndarray) -> np.ndarray:
+        order = np.argsort(lengths, kind="stable")
+        ranked = lengths[order]
+        nth = np.empty(len(lengths), np.int64)
+        nth[order] = np.arange(len(lengths)) - np.searchsorted(ranked, ranked) + seen[ranked]
+        seen[:] += np.bincount(lengths, minlength=capacity + 1)
+        return nth
+    return number
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """Token ids of each text and a closing `end_id`, in pieces of at most `capacity` tokens.
 
-    Returns `doc_id`, `piece`, `start` (ids of the document before the piece),
-    `length` and `ids` (little-endian unsigned 32-bit). Only longer documents are
+    Returns `doc_id`, `piece`, `start` (ids of the document before the piece), `length`,
+    `ids` (little-endian unsigned 32-bit) and `nth`, the number of pieces of this length
+    that the same task made before. Only longer documents are
     cut, and then only the first piece may be shorter than `capacity`. Null is
     empty text. `tokenizer` is read by every task, so each machine needs it there.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer)
-        special = set(encoder.special_tokens_set)
+        special, number = set(encoder.special_tokens_set), _counter(capacity)
         for whole in batches:
             for low in range(0, len(whole), ROWS_PER_BATCH):
                 batch = whole.slice(low, ROWS_PER_BATCH)
@@ -70,9 +85,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").cast(pa.int64()).take(pa.array(row)),
-                     *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
-                    ["doc_id", "piece", "start", "length", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, piece int, start long, length long, ids binary")
+                     *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True)),
+                     pa.array(number(np.array(columns[2], np.int64)))],
+                    ["doc_id", "piece", "start", "length", "ids", "nth"])
+    return docs.select("doc_id", "text").mapInArrow(
+        read, "doc_id long, piece int, start long, length long, ids binary, nth long")
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -109,42 +126,42 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 1024, nth: str | None = None) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`; other columns stay.
 
-    Sequences hold at most `capacity` and are filled from 0 without gaps.
+    Sequences hold at most `capacity` and are filled from 0 without gaps. `nth` names a
+    column, as `token_pieces` makes it in the same task, that numbers the pieces of each
+    length; it is left out of the result. Without one they are numbered here.
     """
     spark = pieces.sparkSession
+    own = F.struct(*[c for c in pieces.columns if c not in (nth, "sequence_id", "offset")]).alias("own")
+    parts = pieces.select(own, F.col("length").cast("long").alias("length"), F.spark_partition_id().alias("part"),
+                          *([F.col(nth).alias("nth")] if nth else []))
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(capacity + 1, np.int64)  # pieces of each length so far in this task
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = _counter(capacity)
         for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            ranked = lengths[order]
-            nth = np.empty(len(lengths), np.int64)
-            nth[order] = np.arange(len(lengths)) - np.searchsorted(ranked, ranked) + seen[ranked]
-            seen += np.bincount(lengths, minlength=capacity + 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nth)], [*batch.schema.names, "_nth"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number(batch.column("length").to_numpy()))],
+                                             [*batch.schema.names, "nth"])
 
     # ranks: within the part of the table that a task wrote, after those of earlier parts
-    parts = pieces.withColumn("length", F.col("length").cast("long")).withColumn("_part", F.spark_partition_id())
-    numbered = stored(parts.mapInArrow(number, StructType([*parts.schema, StructField("_nth", LongType())])), "pieces")
-    sizes = numbered.groupBy("_part", "length").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    if not nth:
+        parts = parts.mapInArrow(read, StructType([*parts.schema, StructField("nth", LongType())]))
+    numbered = stored(parts, "pieces")
+    sizes = numbered.groupBy("part", "length").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # written, so that Spark knows its size and moves the pieces only where this table is too large to send
-    before = stored(sizes.select("_part", "length", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")),
+    before = stored(sizes.select("part", "length", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")),
                     "ranks")
-    counts = {r["length"]: r["n"] for r in before.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    plan = spark.createDataFrame(best_fit_plan(counts, capacity), "length long, _low long, _high long, "
-                                                                  "_first long, _each long, _at long")
-    ranked = numbered.join(before.drop("_n"), ["_part", "length"]).withColumn("_rank", F.expr("_before + _nth"))
+    counts = {r["length"]: r["n"] for r in before.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    plan = spark.createDataFrame(best_fit_plan(counts, capacity), "length long, low long, high long, "
+                                                                  "first long, each long, at long")
+    ranked = numbered.join(before.drop("n"), ["part", "length"]).withColumn("rank", F.expr("before + nth"))
     # the plan has a few rows per length, so its size is bounded by the capacity
-    placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & (ranked["_rank"] >= plan["_low"])
-                         & (ranked["_rank"] < plan["_high"])).drop(plan["length"])
-    return placed.select(*[c for c in pieces.columns if c not in ("_part", "sequence_id", "offset")],
-                         F.expr("_first + (_rank - _low) div _each").alias("sequence_id"),
-                         F.expr("_at + (_rank - _low) % _each * length").alias("offset"))
+    placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & (ranked["rank"] >= plan["low"])
+                         & (ranked["rank"] < plan["high"])).drop("length")
+    return placed.select("own.*", F.expr("first + (rank - low) div each").alias("sequence_id"),
+                         (F.col("at") + F.expr("(rank - low) % each") * F.col("own.length")).alias("offset"))
 
 
 def default_tokenizer() -> str:
@@ -155,4 +172,4 @@ def default_tokenizer() -> str:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole `documents` table packed into sequences of 1,024 tokens; token ids as a CRC-32."""
     pieces = token_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), default_tokenizer())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "nth"), nth="nth")

@@ -44,9 +44,10 @@ def test_plan_equals_best_fit_by_piece():
             assert [a for a, _ in row] == [0, *np.cumsum([n for _, n in row])[:-1]] and sum(row[-1]) <= capacity
 
 
-def test_packed_ids_round_trip(spark):
+@pytest.mark.parametrize("nth", [None, "nth"])
+def test_packed_ids_round_trip(spark, nth):
     docs, rows = D.table(spark)
-    out = packing.pack(packing.token_pieces(docs, packing.default_tokenizer(), capacity=64), 64).collect()
+    out = packing.pack(packing.token_pieces(docs, packing.default_tokenizer(), capacity=64), 64, nth).collect()
     exact = tokenizers.Tokenizer.from_file(packing.default_tokenizer())
     want = Counter((i, tuple(exact.encode(t or "", add_special_tokens=False).ids + [2])) for i, t in rows)
     got = defaultdict(list)
