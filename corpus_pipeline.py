@@ -65,7 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A document without text is a piece that holds only the end-of-text id.
     """
-    return packing.pack(packing.token_pieces(docs, packing.default_tokenizer()))
+    return packing.pack(packing.token_pieces(docs, packing.default_tokenizer()), nth="nth")
 
 
 STAGES = [
