@@ -8,7 +8,7 @@ executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,21 +36,24 @@ def vocabulary_codes(df: DataFrame, col: str, by: Sequence[str] = (), extra: Seq
     return coded.withColumn("_k", F.count(F.lit(1)).over(k).cast("int"))
 
 
-def label_encode(df: DataFrame, col: str, out: str, by: Sequence[str] = ()) -> DataFrame:
-    """Code `col` 0..k-1 in sorted order of its distinct values, null as k, fitted per `by` group.
-
-    The code table has one row per distinct value; adaptive execution turns
-    the join into a broadcast when its measured size is small."""
-    codes = vocabulary_codes(df, col, by)
-    sizes = codes.groupBy(*by).agg(F.max("_k").alias("_k"))
-    j = df.join(codes.select(*by, F.col("value").alias(col), F.col("code").alias(out)), [*by, col], "left")
-    if by:
-        j = j.join(sizes, list(by), "left")
-    else:
-        # One row: the vocabulary size.
-        j = j.crossJoin(F.broadcast(sizes))
-    j = j.withColumn(out, F.when(F.col(col).isNull(), F.coalesce(F.col("_k"), F.lit(0))).otherwise(F.col(out)))
-    return j.drop("_k")
+def label_encode(df: DataFrame, codes: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Code text columns 0..k-1 in sorted order of their distinct values, null as k, fitted per `by` group.
+
+    `codes` maps each column to that of its code. One pass over the rows finds the values
+    of all columns. The table of codes has one row per value; every join reads the same one.
+    """
+    found = F.explode(F.array(*[F.struct(F.lit(i).alias("_of"), F.col(c).alias("_value")) for i, c in enumerate(codes)]))
+    values = df.select(*by, found.alias("_found")).select(*by, "_found.*").distinct()
+    code = F.row_number().over(Window.partitionBy(*by, "_of").orderBy(F.col("_value").asc_nulls_last())) - 1
+    table = values.withColumn("_code", code.cast("int")).groupBy(*by, "_value").agg(
+        F.array(*[F.max(F.when(F.col("_of") == i, F.col("_code"))) for i in range(len(codes))]).alias("_codes"))
+    for i, (col, out) in enumerate(codes.items()):
+        t = table.select(*[F.col(b).alias(f"_by_{b}") for b in by], "_value", "_codes")
+        same = F.col(col).eqNullSafe(F.col("_value"))
+        for b in by:
+            same &= F.col(b) == F.col(f"_by_{b}")
+        df = df.join(t, same, "left").withColumn(out, F.col("_codes")[i]).drop("_value", "_codes", *[f"_by_{b}" for b in by])
+    return df
 
 
 def label_encode_unknown(train: DataFrame, test: DataFrame, col: str, out: str) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from cohortrank.operators.joins import salted_group_join
 from cohortrank.sources import tables as T
 
 KEY = ["board_id", "row_no"]
+CODES = {"team": "team_code", "pos": "pos_code"}
 
 
 def _split(typed: DataFrame, year: int) -> DataFrame:
@@ -24,8 +25,7 @@ def _split(typed: DataFrame, year: int) -> DataFrame:
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir).select(*KEY, "team", "pos")
-    coded = X.label_encode(typed, "team", "team_code")
-    coded = X.label_encode(coded, "pos", "pos_code")
+    coded = X.label_encode(typed, CODES)
     return coded.select(*KEY, "team_code", "pos_code")
 
 
@@ -42,9 +42,7 @@ def label_encode_unknown(spark: SparkSession, data_dir: str, year: int = spec.DE
 
 def per_split_codes(typed: DataFrame, year: int) -> DataFrame:
     """Codes fitted separately on the training years and on the held-out year."""
-    d = _split(typed, year)
-    d = X.label_encode(d, "team", "team_code", by=["split"])
-    return X.label_encode(d, "pos", "pos_code", by=["split"])
+    return X.label_encode(_split(typed, year), CODES, by=["split"])
 
 
 def label_encode_per_split(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT) -> DataFrame:
@@ -168,8 +166,7 @@ def labelled_training_table(spark: SparkSession, data_dir: str, year: int = spec
         # the dummy row must not shift the codes of the real ones, so it is coded as missing
         for c in ("team", "pos"):
             train = train.withColumn(c, F.when(F.col("board_id").isNotNull(), F.col(c)))
-        coded = X.label_encode(train, "team", "team_code")
-        coded = X.label_encode(coded, "pos", "pos_code")
+        coded = X.label_encode(train, CODES)
         rank = S.recode_unranked(F.col("pick"), spec.UNRANKED_TREE)
         return coded.select(*KEY, "draft_year", rank.alias("rank"), (-rank).alias("label"),
                             "team_code", "pos_code", F.lit(None).cast("double").alias("cm"))

@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -44,13 +43,11 @@ def tree_folds(typed: DataFrame, years: Sequence[int]) -> DataFrame:
     """The 21 tree features for every held-out year: rows repeat per `model` (the year's place in `years`).
 
     `split` is test in the held-out year; codes and means are those of the model's split."""
-    rows = FP.append_unknown(typed, spec.TREE_NUMERIC)
-    rows = rows.select("*", F.posexplode(F.array(*[F.lit(y) for y in years])).alias("model", "_year"))
+    rows = typed.select("*", F.posexplode(F.array(*[F.lit(y) for y in years])).alias("model", "_year"))
     rows = rows.withColumn("split", F.when(F.col("draft_year") == F.col("_year"), "test").otherwise("train"))
     by = ["model", "split"]
     # the team before the draft: the drafting team is null exactly for undrafted players
-    rows = X.label_encode(rows, "pre_draft_team", "team_code", by)
-    rows = X.label_encode(rows, "pos", "pos_code", by)
+    rows = X.label_encode(rows, {"pre_draft_team": "team_code", "pos": "pos_code"}, by)
     rows = X.impute_mean(rows, spec.TREE_NUMERIC, by)
     rank = S.recode_unranked(F.col("pick"), spec.UNRANKED_TREE)
     return rows.select(*by, *KEY, "draft_year", "player", "pick", rank.alias("rank"),
@@ -156,23 +153,33 @@ def pairwise_results(scored: DataFrame, slots: int = spec.SLOTS) -> DataFrame:
     return res.withColumn("error", S.abs_error("predicted", "actual").cast("int"))
 
 
-def rank_pairwise_frame(typed: DataFrame, year: int, rounds: int = 50, eta: float = 0.1,
-                        max_depth: int = 6) -> DataFrame:
-    train, test = tree_inputs(typed, year)
-    train = train.where(F.col("board_id").isNotNull())
-    model = TR.fit_pairwise(train, spec.TREE_FEATURES, "rank", rounds, eta, max_depth)
-    return pairwise_results(TR.score_ensemble(model, test, spec.TREE_FEATURES))
+def fit_pairwise_folds(typed: DataFrame, years: Sequence[int], rounds: int = 50, eta: float = 0.1,
+                       max_depth: int = 6) -> tuple[JB.Trees, DataFrame]:
+    """The trees of a model per held-out year, boosted together, and that year's rows with their `score` and `scores`."""
+    width = len(spec.TREE_FEATURES)
+    rows = tree_folds(typed, years).where(F.col("board_id").isNotNull()).drop("label")
+    rows = cut_lineage(JB.with_bins(cut_lineage(rows), spec.TREE_FEATURES, len(years), F.col("split") == "train"))
+    trees = JB.fit_pairwise(rows.where(F.col("split") == "train"), len(years), width, rounds, eta, max_depth)
+    scored = JB.score(rows.where(F.col("split") == "test"), trees, width, eta)
+    return trees, scored.drop("model", "split", "bins", "rank")
+
+
+def pairwise_fold_scores(typed: DataFrame, rounds: int = 50) -> DataFrame:
+    """Every row with the `score` of the model boosted on all other draft years."""
+    return fit_pairwise_folds(typed, _folds(typed), rounds)[1].drop("scores")
+
+
+def rank_pairwise_frame(typed: DataFrame, year: int, rounds: int = 50) -> DataFrame:
+    return pairwise_results(fit_pairwise_folds(typed, [year], rounds)[1])
 
 
-def fit_pairwise_ranker(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT,
-                        rounds: int = 50, eta: float = 0.1, max_depth: int = 6) -> DataFrame:
-    """Training pair loss after each boosting round (it should fall)."""
+def fit_pairwise_ranker(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, rounds: int = 50) -> DataFrame:
+    """Training pair loss before each boosting round (it should fall) and the size of the round's tree."""
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
-    train, _ = tree_inputs(typed, year)
-    model = TR.fit_pairwise(train.where(F.col("board_id").isNotNull()), spec.TREE_FEATURES, "rank",
-                            rounds, eta, max_depth)
-    rows = [(i + 1, float(loss), int(t.numNodes)) for i, (loss, t) in enumerate(zip(model.losses, model.trees))]
+    trees, _ = fit_pairwise_folds(typed, [year], rounds)
+    rows = [(i, float(loss[0]), 1 + 2 * int((cuts[0] < JB.BINS).sum()))
+            for i, (loss, cuts) in enumerate(zip(trees.losses, trees.cuts, strict=True), 1)]
     return spark.createDataFrame(rows, "round int, pair_loss double, num_nodes int")
 
 
@@ -183,9 +190,10 @@ def rank_pairwise(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_H
     return rank_pairwise_frame(typed, year, rounds)
 
 
-def boosting_curve_frame(model: TR.Ensemble, test: DataFrame) -> DataFrame:
-    """Ranking quality on `test` after each round: NDCG and mean pick error of the first trees alone."""
-    rounds = TR.score_rounds(model, test, spec.TREE_FEATURES)
+def boosting_curve_frame(test: DataFrame) -> DataFrame:
+    """Ranking quality on `test` after each round, by its `scores`: NDCG and mean pick error of the first trees alone."""
+    rounds = test.drop("score").select("*", F.posexplode("scores").alias("round", "score"))
+    rounds = rounds.withColumn("round", F.col("round") + 1)
     by = ["round", "board_id"]
     placed = R.capped_rank(rounds, by, R.order_by("score", descending=True), ["row_no"], out="place")
     placed = placed.select(*by, "row_no", "place", S.actual_pick("pick").alias("actual"))
@@ -202,21 +210,7 @@ def boosting_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_
     """Held-out ranking quality after each boosting round of the pairwise preset."""
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
-    train, test = tree_inputs(typed, year)
-    model = TR.fit_pairwise(train.where(F.col("board_id").isNotNull()), spec.TREE_FEATURES, "rank", rounds)
-    return boosting_curve_frame(model, test)
-
-
-def pairwise_fold_scores(typed: DataFrame, rounds: int = 50, eta: float = 0.1, max_depth: int = 6) -> DataFrame:
-    """Every row with the `score` of the model boosted on all other draft years; the models grow together."""
-    years, width = _folds(typed), len(spec.TREE_FEATURES)
-    rows = tree_folds(typed, years).where(F.col("board_id").isNotNull()).drop("label")
-    # each model's rows are read in every round
-    rows = cut_lineage(JB.with_bins(cut_lineage(rows), spec.TREE_FEATURES, len(years), F.col("split") == "train"))
-    train = rows.where(F.col("split") == "train")
-    trees = JB.fit_pairwise(train, len(years), width, rounds, eta, max_depth)
-    return (rows.where(F.col("split") == "test").withColumn("score", JB.score(trees, width, max_depth, eta))
-            .drop("model", "split", "bins", "rank"))
+    return boosting_curve_frame(fit_pairwise_folds(typed, [year], rounds)[1])
 
 
 def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
@@ -226,73 +220,78 @@ def cross_validate_pairwise(spark: SparkSession, data_dir: str, rounds: int = 50
 
 # --- neural -------------------------------------------------------------------
 
-def neural_inputs(typed: DataFrame, year: int, seed: int = 42) -> DataFrame:
-    """Rows with part (train / validation / test), 23 z-scored features and label -rank."""
-    cols = FP.neural_feature_columns(typed)
-    d = typed.select(*KEY, "draft_year", "player", "pick", *[v.alias(k) for k, v in cols.items()])
-    names = list(cols)
-    d = d.withColumn("split", F.when(F.col("draft_year") == year, "test").otherwise("train"))
-    d = X.impute_mean(d, names, ["split"])
-    d = cut_lineage(FP.with_validation_part(d, year, 0.2, seed))
-    d = X.standardize(d, names, F.col("part") == "train")
-    rank = S.recode_unranked(F.col("pick"), spec.UNRANKED_EVAL)
-    return d.select(*KEY, "draft_year", "player", "pick", "part",
-                    X.assemble(names).alias("_raw"), (-rank).cast("double").alias("label"))
+STAGES = (0.2, 0.4, 0.6, 0.8, 1.0)
+
 
+def neural_folds(typed: DataFrame, years: Sequence[int], seed: int = 42) -> DataFrame:
+    """The 23 z-scored features for every held-out year: rows repeat per `model` (the year's place in `years`).
 
-def _features_filled(d: DataFrame) -> DataFrame:
-    return d.withColumn("features", F.transform("_raw", lambda v: F.coalesce(v, F.lit(0.0)))).drop("_raw")
+    `part` is test in the held-out year; a fifth of the others is validation, the rest train.
+    Within a part, `place` numbers each model's rows from 1 in the order of a seeded hash.
+    """
+    cols = FP.neural_feature_columns(typed)
+    rows = typed.select(*KEY, "draft_year", "player", "pick", *[v.alias(k) for k, v in cols.items()])
+    rows = rows.select("*", F.posexplode(F.array(*[F.lit(y) for y in years])).alias("model", "_year"))
+    held = F.coalesce(F.col("draft_year") == F.col("_year"), F.lit(False))
+    rows = X.impute_mean(rows.withColumn("split", F.when(held, "test").otherwise("train")).drop("_year"), list(cols),
+                         ["model", "split"])
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *KEY))
+    by = ["model", "split"]
+    ranked = R.rank_within(hashed, by, [F.col("_h"), *map(F.col, KEY)], "place", kind="long")
+    sizes = ranked.groupBy(*by).agg(F.ceil(F.count("*") * 0.2 - 1e-9).alias("_validation"))
+    ranked = ranked.join(F.broadcast(sizes), by)  # two rows per draft year
+    validation = (F.col("split") == "train") & (F.col("place") <= F.col("_validation"))
+    ranked = ranked.withColumn("part", F.when(validation, "validation").otherwise(F.col("split"))).withColumn(
+        "place", F.col("place") - F.when(F.col("part") == "train", F.col("_validation")).otherwise(0))
+    train = ranked.where("part = 'train'").groupBy("model").agg(
+        *[f(c).alias(f"_{n}_{c}") for c in cols for n, f in (("mean", F.avg), ("sd", F.stddev_pop))])
+    scaled = [F.coalesce((F.col(c) - F.col(f"_mean_{c}")) / F.when(F.col(f"_sd_{c}") == 0, 1.0).otherwise(F.col(f"_sd_{c}")),
+                         F.lit(0.0)) for c in cols]
+    rank = S.recode_unranked(F.col("pick"), spec.UNRANKED_EVAL)
+    ranked = ranked.join(F.broadcast(train), "model")  # one row per draft year
+    return ranked.select("model", "part", "place", *KEY, "draft_year", "player", "pick", F.array(*scaled).alias("features"),
+                         (-rank).cast("double").alias("label"))
 
 
-def train_network(rows: DataFrame, stages=(0.2, 0.4, 0.6, 0.8, 1.0), epochs: int = 20, seed: int = 42,
-                  validation: DataFrame | None = None, model_col: str = "_model"):
-    """Train one network per value of `model_col` through the learning-curve stages.
+def train_networks(rows: DataFrame, stages: Sequence[float] = STAGES, epochs: int = 20, seed: int = 42,
+                   with_curve: bool = False) -> tuple[dict[int, N.Network], list[tuple]]:
+    """Train one network per model in turn on growing shares of its training rows, `epochs` each.
 
-    Returns (networks, curve rows (model, stage size, train loss, validation loss))."""
-    rows = rows.withColumn(model_col, F.col(model_col).cast("string")) if model_col in rows.columns \
-        else rows.withColumn(model_col, F.lit("0"))
-    keys = [r[0] for r in rows.select(model_col).distinct().collect()]
-    n_in = len(rows.select("features").first()["features"])
-    nets = {k: N.new_network(n_in, seed) for k in keys}
+    Returns the networks and, if asked for, a row (stage, rows, training loss, validation loss) per model and stage.
+    """
+    train = rows.where("part = 'train' and label is not null")
+    sizes = {r["model"]: r["n"] for r in train.groupBy("model").agg(F.max("place").alias("n")).collect()}
+    data = cut_lineage(N.shards(train))
+    nets = {m: N.Network.new(len(spec.NEURAL_FEATURES), seed) for m in sizes}
     curve = []
-    epoch = 0
-    for si, frac in enumerate(stages):
-        subset = rows if frac >= 1.0 else X.exact_sample_flag(
-            rows, [model_col, *KEY], lambda n, f=frac: math.floor(n * f + 1e-9), seed + 17 * si, "_in").where("_in")
-        shards = N.prepare_shards(subset.select(model_col, "board_id", "row_no", "features", "label"),
-                                  model_col, "features", "label", seed)
-        for _ in range(epochs):
-            nets = N.train_epoch(shards, nets, epoch, seed, model_col, "features", "label")
-            epoch += 1
-        params = {k: n.params for k, n in nets.items()}
-        pred = N.predict_column(params, "features", model_col)
-        tl = N.mse_by_model(subset.withColumn("_p", pred), "_p", "label", [model_col]).collect()
-        vl = {}
-        if validation is not None:
-            v = validation if model_col in validation.columns else validation.withColumn(model_col, F.lit("0"))
-            vl = {r[model_col]: r["mse"] for r in
-                  N.mse_by_model(v.withColumn(model_col, F.col(model_col).cast("string"))
-                                 .withColumn("_p", N.predict_column(params, "features", model_col)),
-                                 "_p", "label", [model_col]).collect()}
-        for r in tl:
-            curve.append((r[model_col], si + 1, int(r["n"]), float(r["mse"]), vl.get(r[model_col])))
+    for stage, share in enumerate(stages):
+        limits = {m: max(1, math.floor(n * share + 1e-9)) for m, n in sizes.items()}
+        for epoch in range(epochs):
+            nets = N.train_epoch(data, nets, limits, seed + stage * epochs + epoch)
+        if with_curve:
+            limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("model")]
+            seen = N.losses(train.where(F.col("place") <= limit), nets)
+            other = N.losses(rows.where("part = 'validation' and label is not null"), nets)
+            curve += [(stage + 1, *found, other.get(m, (0, None))[1]) for m, found in seen.items()]
     return nets, curve
 
 
-def neural_results(test: DataFrame, nets: dict, model_col: str | None = None) -> DataFrame:
-    params = {k: n.params for k, n in nets.items()}
-    pred = -N.predict_column(params, "features", model_col)
+def neural_fold_rows(typed: DataFrame, epochs: int = 20, years: Sequence[int] | None = None,
+                     stages: Sequence[float] = STAGES) -> DataFrame:
+    """Every row of the held-out `years` (by default all) with the pick that the network trained on other years predicts.
+
+    All networks train together, so the number of Spark jobs does not grow with that of the years.
+    """
+    rows = cut_lineage(neural_folds(typed, _folds(typed) if years is None else years))
+    nets, _ = train_networks(rows, stages, epochs)
     actual = S.actual_pick("pick")
-    return test.select("board_id", "row_no", "draft_year", "player", actual.alias("actual"),
-                       pred.alias("predicted")).withColumn(
-        "error", F.abs(F.col("predicted") - F.col("actual")))
+    test = rows.where("part = 'test'")
+    return test.select(*KEY, "draft_year", "player", actual.alias("actual"), (-N.predicted(test, nets)).alias("predicted")
+                       ).withColumn("error", F.abs(F.col("predicted") - F.col("actual")))
 
 
-def rank_neural_frame(typed: DataFrame, year: int, epochs: int = 20, seed: int = 42,
-                      stages=(0.2, 0.4, 0.6, 0.8, 1.0)) -> DataFrame:
-    d = _features_filled(neural_inputs(typed, year, seed))
-    nets, _ = train_network(d.where(F.col("part") == "train"), stages, epochs, seed)
-    return neural_results(d.where(F.col("part") == "test"), nets)
+def rank_neural_frame(typed: DataFrame, year: int, epochs: int = 20) -> DataFrame:
+    return neural_fold_rows(typed, epochs, [year])
 
 
 def rank_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
@@ -303,42 +302,24 @@ def rank_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOL
     return rows.crossJoin(F.broadcast(rows.agg(F.avg("error").alias("mean_error"))))  # one row
 
 
-def fit_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
+def fit_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20,
+               stages: Sequence[float] = (1.0,)) -> DataFrame:
     """Train on the full training part for `epochs`; per-row training and validation loss."""
     typed = T.typed_prospects(spark, data_dir)
     T.require_year(typed, year)
-    d = _features_filled(neural_inputs(typed, year))
-    _, curve = train_network(d.where(F.col("part") == "train"), (1.0,), epochs,
-                             validation=d.where(F.col("part") == "validation"))
-    return spark.createDataFrame([c[1:] for c in curve],
-                                 "stage int, rows bigint, train_loss double, validation_loss double")
+    _, curve = train_networks(cut_lineage(neural_folds(typed, [year])), stages, epochs, with_curve=True)
+    return spark.createDataFrame(curve, "stage int, rows bigint, train_loss double, validation_loss double")
 
 
 def learning_curve(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
-    typed = T.typed_prospects(spark, data_dir)
-    T.require_year(typed, year)
-    d = _features_filled(neural_inputs(typed, year))
-    _, curve = train_network(d.where(F.col("part") == "train"), (0.2, 0.4, 0.6, 0.8, 1.0), epochs,
-                             validation=d.where(F.col("part") == "validation"))
-    return spark.createDataFrame([c[1:] for c in curve],
-                                 "stage int, rows bigint, train_loss double, validation_loss double")
+    """As `fit_neural`, after each of five growing shares of the training part."""
+    return fit_neural(spark, data_dir, year, epochs, STAGES)
 
 
 def score_neural(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, epochs: int = 20) -> DataFrame:
     return rank_neural(spark, data_dir, year, epochs).select(*KEY, "predicted")
 
 
-def neural_fold_rows(typed: DataFrame, epochs: int = 20) -> DataFrame:
-    """Every row with the pick predicted by the network trained on all other draft years.
-
-    All folds train together: rows are copied once per fold they train (the fold
-    count is the number of draft years), and every epoch is one Spark job."""
-    parts = [_features_filled(neural_inputs(typed, y)).withColumn("_model", F.lit(str(y))) for y in _folds(typed)]
-    rows = reduce(DataFrame.unionByName, parts)
-    nets, _ = train_network(rows.where(F.col("part") == "train"), epochs=epochs, model_col="_model")
-    return neural_results(rows.where(F.col("part") == "test"), nets, "_model")
-
-
 def cross_validate_neural(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
     """Mean pick error of the neural preset per held-out year."""
     return _fold_summary(neural_fold_rows(T.typed_prospects(spark, data_dir).persist(), epochs))

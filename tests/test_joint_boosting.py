@@ -12,9 +12,10 @@ def test_first_split_is_the_best_of_all(spark):
     rng = np.random.default_rng(3)
     x, g, h = rng.integers(0, 6, (300, 2)), rng.normal(size=300), rng.uniform(0.5, 1, 300)
     g += np.where(x[:, 1] > 2, 2.0, -2.0)
-    rows = [(i % 2, bytes(x[i].tolist()), float(g[i]), float(h[i])) for i in range(300)]
-    step = spark.createDataFrame(rows, "model int, bins binary, g double, h double").repartition(5)
-    features, cuts, leaves = JB.grow(step, models=2, width=2, depth=1)
+    parts = [(m, np.arange(k + m, 300, 6)) for m in (0, 1) for k in (0, 2, 4)]
+    rows = [(m, x[i].astype(np.uint8).tobytes(), g[i].tobytes(), h[i].tobytes(), 1.0) for m, i in parts]
+    step = spark.createDataFrame(rows, "model int, bins binary, g binary, h binary, loss double").repartition(5)
+    features, cuts, leaves, _ = JB.grow(step, models=2, width=2, depth=1)
     for m in (0, 1):
         mine = np.arange(300) % 2 == m
 
@@ -28,6 +29,29 @@ def test_first_split_is_the_best_of_all(spark):
         assert np.isclose(leaves[m, 0], -g[left].sum() / h[left].sum())
 
 
+def test_gradients_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(JB, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(JB, "BETTER_ROWS", 4)
+    rng = np.random.default_rng(4)
+    rows = [(m, b, i, int(rng.choice([1, 2, 3, 4, 5, 9, 999, 999])), bytes([int(rng.integers(0, 9))]))
+            for m in (0, 1) for b in (1, 2) for i in range(40 if b == 1 else 3)]
+    trees = JB.Trees([np.zeros((2, 1), int)], [np.array([[4], [2]])], [np.array([[-1.0, 2.0], [0.5, -0.5]])])
+    frame = spark.createDataFrame(rows, "model int, board_id long, row_no int, rank int, bins binary").repartition(3)
+    got = np.zeros((2, 9, 2))
+    for r in JB.with_gradients(JB.board_blocks(frame, 999), trees, 1, 0.5).collect():
+        for k, name in enumerate("gh"):
+            np.add.at(got[r.model, :, k], np.frombuffer(r.bins, np.uint8), np.frombuffer(r[name]))
+    want = np.zeros((2, 9, 2))
+    scores = {(m, v): 0.5 * trees.leaves[0][m, int(v > trees.cuts[0][m, 0])] for m in (0, 1) for v in range(9)}
+    for m, b, _, rank, x in rows:
+        for m2, b2, _, rank2, y in rows:
+            if (m, b) == (m2, b2) and rank < rank2:
+                wrong = 1 / (1 + np.exp(scores[m, x[0]] - scores[m, y[0]]))
+                want[m, x[0]] += [-wrong, wrong * (1 - wrong)]
+                want[m, y[0]] += [wrong, wrong * (1 - wrong)]
+    assert np.allclose(got, want)
+
+
 def _boards(spark):
     # made-up boards whose picks follow one of the features; one row has none of its numbers
     numbers = {f: F.pmod(F.xxhash64("id", F.lit(f)), F.lit(50)).cast("double") for f in presets.spec.TREE_NUMERIC}

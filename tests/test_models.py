@@ -101,7 +101,7 @@ def test_standardize_population_sd(spark):
 
 def test_label_codes(spark):
     df = spark.createDataFrame([("b",), ("B",), ("a",), (None,)], "t string")
-    got = [r.code for r in X.label_encode(df, "t", "code").orderBy(F.col("t").asc_nulls_last()).collect()]
+    got = [r.code for r in X.label_encode(df, {"t": "code"}).orderBy(F.col("t").asc_nulls_last()).collect()]
     # sorted: B(0), a(1), b(2); null 3
     assert got == [0, 1, 2, 3]
     tr = spark.createDataFrame([("Alpha",), ("Zeta",)], "t string")
