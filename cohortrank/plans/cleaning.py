@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrank import spec
@@ -59,11 +59,15 @@ def body_mass_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("board_id", "row_no", bmi.alias("bmi"))
 
 
-def fill_missing_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_pick(spark: SparkSession, data_dir: str, counted: Observation | str = "picks") -> DataFrame:
+    """Picks as integers, 0 where there is none, and null where the text is no integer.
+
+    Such rows are counted as `bad` in the query's observed metrics under the name `counted`."""
     pick = S.fill_missing_rank("pick")
     return _rows(spark, data_dir).select(
         "board_id", "row_no", pick.alias("pick"),
-        F.coalesce(pick.between(1, spec.SLOTS), F.lit(False)).alias("drafted"))
+        F.coalesce(pick.between(1, spec.SLOTS), F.lit(False)).alias("drafted")).observe(
+        counted, F.count_if(F.col("pick").isNull()).alias("bad"))
 
 
 def recode_unranked(spark: SparkSession, data_dir: str, sentinel: int = spec.UNRANKED_EVAL) -> DataFrame:

@@ -286,6 +286,9 @@ def ndcg_frame(rows: DataFrame, k: int = spec.SLOTS, slots: int = spec.SLOTS) ->
 
 
 def ndcg_at_k(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT, k: int = spec.SLOTS) -> DataFrame:
+    """Ranking quality per board over its first `k` places; later places than the board's slots are not told apart."""
+    if k > spec.SLOTS:
+        raise ValueError(f"places past {spec.SLOTS} are not ranked, so k can't be {k}")
     return ndcg_frame(rank_linear(spark, data_dir, year), k)
 
 

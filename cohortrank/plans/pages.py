@@ -57,10 +57,10 @@ def listing_tables(pages: DataFrame) -> DataFrame:
     return p.select("board_id", "page_id", status.alias("status"), tables.alias("tables"))
 
 
-def listing_row_cells(pages: DataFrame) -> DataFrame:
-    """One row per kept body row of the first three tables of good pages:
+def listing_row_cells(tables: DataFrame) -> DataFrame:
+    """One row per kept body row of the first three tables of good pages, from `listing_tables`:
     board_id, page_id, table_no, row_no, head, cells (array of cell structs)."""
-    t = listing_tables(pages).where(F.col("status").isNull())
+    t = tables.where(F.col("status").isNull())
     t = t.select("board_id", "page_id", F.posexplode("tables").alias("table_no", "t"))
     rows = t.select("board_id", "page_id", F.col("table_no").cast("int").alias("table_no"),
                     F.col("t.head").alias("head"), F.posexplode(_kept_rows(F.col("t"))).alias("row_no", "r"))
@@ -68,12 +68,17 @@ def listing_row_cells(pages: DataFrame) -> DataFrame:
                        "head", F.col("r.cells").alias("cells"))
 
 
-def bad_listing_pages(pages: DataFrame) -> DataFrame:
-    return listing_tables(pages).where(F.col("status").isNotNull()).select("board_id", "page_id", "status")
+def bad_listing_pages(tables: DataFrame) -> DataFrame:
+    return tables.where(F.col("status").isNotNull()).select("board_id", "page_id", "status")
 
 
 def listing_rows_frame(pages: DataFrame) -> DataFrame:
-    rows = listing_row_cells(pages)
+    return listing_rows(listing_tables(pages))
+
+
+def listing_rows(tables: DataFrame) -> DataFrame:
+    """The rows of good pages from `listing_tables`, with their cells by header."""
+    rows = listing_row_cells(tables)
     cells = H.header_map(F.col("head"), F.transform("cells", lambda c: c.getField("text")))
     return rows.select("board_id", "page_id", "table_no", "row_no", cells.alias("cells"))
 
@@ -91,7 +96,7 @@ def _player_and_link(cell):
 
 def player_links_frame(pages: DataFrame) -> DataFrame:
     """Display name and link from the player cell."""
-    rows = listing_row_cells(pages).withColumn("_c", _player_cell()).where(F.col("_c").isNotNull())
+    rows = listing_row_cells(listing_tables(pages)).withColumn("_c", _player_cell()).where(F.col("_c").isNotNull())
     return rows.select("board_id", "table_no", "row_no", *_player_and_link(F.col("_c")))
 
 
@@ -99,20 +104,44 @@ def listed_players(pages: DataFrame) -> DataFrame:
     """All that a listing tells of each row, from one pass over the pages, checkpointed for use in several joins:
     its cells by header, player, link, segment, and whether it has a player cell."""
     cells = H.header_map(F.col("head"), F.transform("cells", lambda c: c.getField("text")))
-    rows = listing_row_cells(pages).withColumn("_c", _player_cell()).select(
+    rows = listing_row_cells(listing_tables(pages)).withColumn("_c", _player_cell()).select(
         *ROW_KEY, cells.alias("cells"), *_player_and_link(F.col("_c")), F.col("_c").isNotNull().alias("has_player"))
     return cut_lineage(rows.withColumn("segment", _segment(F.col("cells"))))
 
 
-def _report_bad(spark, data_dir, job, pages) -> None:
-    bad_listing_pages(pages).write.mode("overwrite").parquet(job_path(spark, job, data_dir, "bad_pages"))
-
-
 def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows of the latest page per board; withheld pages are written to a bad-page report."""
-    pages = T.read_table(spark, data_dir, "listing_pages")
-    _report_bad(spark, data_dir, "extract_listing_rows", pages)
-    return listing_rows_frame(pages)
+    tables = cut_lineage(listing_tables(T.read_table(spark, data_dir, "listing_pages")))  # pages are parsed once for both
+    bad_listing_pages(tables).write.mode("overwrite").parquet(job_path(spark, "extract_listing_rows", data_dir, "bad_pages"))
+    return listing_rows(tables)
+
+
+def listed_pick_gaps(tables: DataFrame, boards: DataFrame) -> DataFrame:
+    """Per board with a listing page: picks from 1 to its slots that no row shows or several do, and drafted rows without one.
+
+    `tables` comes from `listing_tables`. A bad page shows no pick, so all are missing."""
+    slots = boards.groupBy("board_id").agg(F.max("slots").alias("slots"))
+    pages = tables.join(slots, "board_id", "left").select(
+        "board_id", F.coalesce("slots", F.lit(spec.SLOTS)).alias("slots"), F.col("status").isNotNull().alias("bad_page"))
+    pick = S.parse_int(F.try_element_at("cells", F.lit("Pick")))
+    rows = listing_rows(tables).select("board_id", "table_no", pick.alias("pick")).join(pages, "board_id")
+    shown = F.when(F.col("pick").between(1, F.col("slots")), F.col("pick"))
+    counts = rows.groupBy("board_id", shown.alias("pick")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("table_no") < 2).alias("drafted"))
+    found = counts.groupBy("board_id").agg(
+        F.collect_list("pick").alias("seen"), F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.col("pick")))).alias("repeated"),
+        F.sum(F.when(F.col("pick").isNull(), F.col("drafted"))).alias("n_unread"))
+    none = F.array().cast("array<int>")
+    every = F.when(F.col("slots") > 0, F.sequence(F.lit(1), "slots")).otherwise(none)
+    return pages.join(found, "board_id", "left").select(
+        "board_id", "slots", "bad_page", F.coalesce("n_unread", F.lit(0)).alias("n_unread"),
+        F.array_except(every, F.coalesce("seen", none)).alias("missing"), F.coalesce("repeated", none).alias("repeated"))
+
+
+def audit_listed_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picks that the latest listing pages lost or show twice, per board."""
+    return listed_pick_gaps(listing_tables(T.read_table(spark, data_dir, "listing_pages")),
+                            T.read_table(spark, data_dir, "draft_boards"))
 
 
 def extract_player_links(spark: SparkSession, data_dir: str) -> DataFrame:

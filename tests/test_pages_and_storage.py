@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cohortrank.plans import cleaning, pages, storage
 from cohortrank.plans.workspace import job_path
+from cohortrank.sources import csv_files
 from cohortrank.sources import tables as T
 from cohortrank.sources.html import parse_page
 
@@ -49,7 +51,7 @@ def test_listing_rows_and_links(spark):
     rows = pages.listing_rows_frame(pages_df).orderBy("table_no", "row_no").collect()
     assert [(r.table_no, r.row_no) for r in rows] == [(0, 0), (0, 1), (1, 0), (2, 0)]
     assert rows[1].cells["Player"] == "Cy & Di"
-    bad = {(r.board_id, r.page_id) for r in pages.bad_listing_pages(pages_df).collect()}
+    bad = {(r.board_id, r.page_id) for r in pages.bad_listing_pages(pages.listing_tables(pages_df)).collect()}
     assert bad == {(2, 11)}
     links = pages.player_links_frame(pages_df).orderBy("table_no", "row_no").collect()
     assert [(r.player, r.player_link) for r in links] == [
@@ -111,3 +113,51 @@ def test_merge_is_idempotent(spark, small_dir):
     storage.merge_into(spark, path, late)
     again = {tuple(r) for r in spark.read.parquet(path).select(*storage.MERGE_COLUMNS).collect()}
     assert first == again
+
+
+def test_gaps_in_listed_picks(spark):
+    rows = "<tr><td>{}</td><td>x</td></tr>"
+    table = "<table><thead><tr><th>Pick</th><th>Player</th></tr></thead><tbody>{}</tbody></table>"
+    html = table.format(rows.format(1) + rows.format(" 3 ") + rows.format("") + rows.format("x")) + table.format(
+        rows.format(3) + rows.format(6) + rows.format(9)) + table.format(rows.format("") + rows.format(3))
+    stored = spark.createDataFrame([(1, 10, "2016-01-01", html), (1, 9, "2015-01-01", SHORT), (2, 11, "2016-01-01", SHORT),
+                                    (3, 12, "2016-01-01", table.format("") * 3)],
+                                   "board_id long, page_id long, fetched_at string, html string")
+    boards = spark.createDataFrame([(1, 6), (2, 2)], "board_id long, slots int")
+    got = [tuple(r) for r in pages.listed_pick_gaps(pages.listing_tables(stored), boards).orderBy("board_id").collect()]
+    assert got == [(1, 6, False, 3, [2, 4, 5], [3]), (2, 2, True, 0, [1, 2], []), (3, 60, False, 0, list(range(1, 61)), [])]
+
+
+def test_picks_that_are_no_integers_are_counted(spark, tmp_path):
+    rows = [(1, i, p) for i, p in enumerate(["1", " 2", "x", None, "", "1.5"])]
+    spark.createDataFrame(rows, "board_id long, row_no int, pick string").withColumns(
+        {"player": F.lit("p"), "loaded_at": F.lit("2016")}).write.parquet(f"{tmp_path}/prospect_rows.parquet")
+    counted = Observation()
+    got = {r.row_no: r.pick for r in cleaning.fill_missing_pick(spark, str(tmp_path), counted).collect()}
+    assert got == {0: 1, 1: 2, 2: None, 3: 0, 4: 0, 5: None} and counted.get["bad"] == 2
+
+
+def test_yearly_files_by_header_and_year(spark, tmp_path):
+    # made-up files; their columns stand in different orders
+    def write(name, columns, *lines):
+        (tmp_path / name).write_text("\n".join([",".join(columns), *lines]) + "\n", encoding="utf-8")
+
+    others = [c for c in csv_files.TEXT_COLUMNS if c not in ("board_id", "row_no", "player", "pick", "loaded_at")]
+    nothing = "," * (len(others) - 1)
+    write("all_players_career_stats_2016.csv", ["board_id", "row_no", "player", "pick", "loaded_at", *others],
+          f'1,1," Jo ""J"" Doe, Jr.\nII ",3,2016-07-01 00:00:00.000001,{nothing}',
+          f"1,1,old,4,2016-07-01 00:00:00,{nothing}")
+    write("all_players_career_stats_2017.csv", [*others, "extra", "loaded_at", "pick", "player", "row_no", "board_id"],
+          f"{nothing},e,2017-07-01 00:00:00,,É,2,1")
+    write("all_players_career_stats_2018.csv", ["board_id", "row_no"], "1,5")
+    write("college_players_career_stats_2016.csv", ["board_id"], "9")
+    got = csv_files.scan_cohort_files(spark, str(tmp_path), [2016, 2017]).orderBy("row_no").collect()
+    assert [(r.board_id, r.row_no, r.draft_year, r.pick, r.player) for r in got] == [
+        (1, 1, 2016, 3, ' Jo "J" Doe, Jr.\nII '), (1, 2, 2017, 0, "É")]
+    assert got[0].loaded_at.microsecond == 1 and got[0].team is None
+    one = csv_files.scan_cohort_files(spark, str(tmp_path), [2017])
+    assert one.count() == 1 and [f.rsplit("/", 1)[1] for f in one.inputFiles()] == ["all_players_career_stats_2017.csv"]
+    with pytest.raises(ValueError, match="all_players_career_stats_2018.csv lacks the columns pick"):
+        csv_files.scan_cohort_files(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="2015"):
+        csv_files.scan_cohort_files(spark, str(tmp_path), [2015])
