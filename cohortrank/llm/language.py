@@ -151,18 +151,18 @@ def fit_models(counts: pd.DataFrame) -> CharacterModels:
     return models
 
 
-def train(docs: DataFrame, held: Column | None = None, max_grams: int = 2_000_000) -> CharacterModels:
+def train(docs: DataFrame, held: Column | None = None) -> CharacterModels:
     """Models of the languages in `lang`, from all texts that have one and are not `held`.
 
-    `max_grams` bounds the models: beyond it the rarest runs of four characters are
-    left to the shorter ones.
+    Texts are counted on the executors. The driver gets one count per language and
+    different run of four characters, of which a language has only so many.
     """
     texts = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     if held is not None:
         texts = texts.where(~held)
     counts = (texts.select("lang", "text").mapInArrow(count_grams, "lang string, gram string, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    return fit_models(counts.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas())
+    return fit_models(counts.toArrow().to_pandas())
 
 
 def identify(docs: DataFrame, models: CharacterModels, strictness: float = 6.0) -> DataFrame:
