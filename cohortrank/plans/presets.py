@@ -14,7 +14,7 @@ Preset rules:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +119,12 @@ def _fold_summary(rows: DataFrame) -> DataFrame:
     return rows.groupBy("draft_year").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("error").alias("avg_error"))
 
 
+def _at_once(*jobs: Callable[[], DataFrame]) -> list[DataFrame]:
+    """The results of independent jobs, which share the cluster instead of waiting for each other."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return list(pool.map(inheritable_thread_target(lambda job: job()), jobs))
+
+
 def per_fold(typed: DataFrame, fit_fold, parallelism: int = 4) -> DataFrame:
     """Run `fit_fold(typed, year)` for every held-out year and stack the results.
 
@@ -337,8 +343,8 @@ def join_results(linear: DataFrame, pairwise: DataFrame, neural: DataFrame) -> D
 
 def joined_predictions(typed: DataFrame, year: int, rounds: int = 50, epochs: int = 20) -> DataFrame:
     """Linear, pairwise and neural predictions of one held-out year."""
-    return join_results(LP.rank_linear_frame(typed, year), rank_pairwise_frame(typed, year, rounds),
-                        rank_neural_frame(typed, year, epochs))
+    return join_results(*_at_once(lambda: LP.rank_linear_frame(typed, year), lambda: rank_pairwise_frame(typed, year, rounds),
+                                  lambda: rank_neural_frame(typed, year, epochs)))
 
 
 def blend(joined: DataFrame, cols=("linear", "pairwise", "neural")) -> DataFrame:
@@ -351,8 +357,9 @@ def blend(joined: DataFrame, cols=("linear", "pairwise", "neural")) -> DataFrame
 
 def blended_fold_rows(typed: DataFrame, rounds: int = 50, epochs: int = 20) -> DataFrame:
     """Blended places of every held-out year, each preset fitted anew without that year."""
-    pairwise = pairwise_results(pairwise_fold_scores(typed, rounds))
-    return blend(join_results(LP.cross_validated_rows(typed), pairwise, neural_fold_rows(typed, epochs)))
+    return blend(join_results(*_at_once(lambda: LP.cross_validated_rows(typed),
+                                        lambda: pairwise_results(pairwise_fold_scores(typed, rounds)),
+                                        lambda: neural_fold_rows(typed, epochs))))
 
 
 def cross_validate_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,10 +404,12 @@ def common_rule_errors(typed: DataFrame, slots: int = spec.SLOTS, rounds: int =
         return LP.ranked_results(scored, slots).select("draft_year", "error", F.lit(preset).alias("preset"))
 
     best_last = -F.col("score")  # boards are ranked by ascending score
-    neural = neural_fold_rows(typed, epochs).withColumnsRenamed({"actual": "pick", "predicted": "score"}).drop("error")
+    tree, pairwise, neural = _at_once(lambda: per_fold(typed, tree_fold), lambda: pairwise_fold_scores(typed, rounds),
+                                      lambda: neural_fold_rows(typed, epochs))
+    neural = neural.withColumnsRenamed({"actual": "pick", "predicted": "score"}).drop("error")
     return (LP.cross_validated_rows(typed).select("draft_year", "error", F.lit("linear").alias("preset"))
-            .unionByName(errors(per_fold(typed, tree_fold).withColumn("score", best_last), "tree"))
-            .unionByName(errors(pairwise_fold_scores(typed, rounds).withColumn("score", best_last), "pairwise"))
+            .unionByName(errors(tree.withColumn("score", best_last), "tree"))
+            .unionByName(errors(pairwise.withColumn("score", best_last), "pairwise"))
             .unionByName(errors(neural, "neural")))
 
 
