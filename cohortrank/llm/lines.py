@@ -3,13 +3,13 @@
 A linear-chain conditional random field scores each line by a few properties and each
 pair of neighbours by their labels; Viterbi decoding finds the best labels of a whole
 text. A text stays if enough of its words stand in content lines. Line labels are
-not given, so the field is fitted on texts whose quality is known, all lines of a text
-sharing its label.
+not given: texts whose quality is known teach what single lines of either kind look like,
+and the lines labelled so teach the field.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,26 +117,43 @@ class LineField:
         return np.array(labels[::-1][:len(features)], bool)
 
 
-def fit_field(chains: list[np.ndarray], labels: list[int], width: int, steps: int = 150, penalty: float = 1e-3) -> LineField:
-    """Fit on lines of texts that share one label, by the gradient of the conditional likelihood.
+def _ascend(gradient: Callable[[np.ndarray], np.ndarray], size: int, steps: int) -> np.ndarray:
+    """Parameters that climb from zero along a gradient (Adam)."""
+    at, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
+    for step in range(1, steps + 1):
+        g = gradient(at)
+        mean += 0.1 * (g - mean)
+        square += 0.01 * (g ** 2 - square)
+        at = at + 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    return at
+
+
+def fit_line_weights(chains: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, steps: int = 150,
+                     penalty: float = 1e-3) -> np.ndarray:
+    """Weights that tell lines of texts labelled 1 from lines of texts labelled 0, each line by itself."""
+    n = [len(c) for c in chains]
+    x, y, weight = np.concatenate(chains), np.repeat(labels, n), np.repeat(weights, n)
+    return _ascend(lambda w: x.T @ (weight * (y - 1 / (1 + np.exp(-x @ w)))) - penalty * w, x.shape[1], steps)
+
 
-    Long texts are cut into chains of `SEGMENT` lines. Without any line, all count as content.
+def fit_chain(chains: list[np.ndarray], labels: list[np.ndarray], weights: np.ndarray, width: int, steps: int = 150,
+              penalty: float = 1e-3) -> LineField:
+    """Fit the field to labelled lines, by the gradient of the conditional likelihood.
+
+    `weights` says how much a line of each text counts. Long texts are cut into chains of `SEGMENT` lines.
     """
-    cut = [(c[k:k + SEGMENT], y) for c, y in zip(chains, labels, strict=True) for k in range(0, len(c), SEGMENT)]
-    if not cut:
-        return LineField(np.zeros(width), np.zeros((2, 2)))
+    cut = [(c[k:k + SEGMENT], y[k:k + SEGMENT], w) for c, y, w in zip(chains, labels, weights, strict=True)
+           for k in range(0, len(c), SEGMENT)]
     n = len(cut)
-    x, real = np.zeros((n, SEGMENT, width)), np.zeros((n, SEGMENT), bool)
-    y = np.array([label for _, label in cut])
-    for k, (c, _) in enumerate(cut):
-        x[k, :len(c)], real[k, :len(c)] = c, True
-    # both labels weigh the same, however rare one is
-    weight = np.where(y > 0, 0.5 / max((real[y > 0]).sum(), 1), 0.5 / max((real[y == 0]).sum(), 1))
-    parameters = np.zeros(width + 4)
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    x, y, real = np.zeros((n, SEGMENT, width)), np.zeros((n, SEGMENT), int), np.zeros((n, SEGMENT), bool)
+    weight = np.array([w for *_, w in cut])
+    for k, (c, line_labels, _) in enumerate(cut):
+        x[k, :len(c)], y[k, :len(c)], real[k, :len(c)] = c, line_labels, True
     last = real.sum(1) - 1
     both = real[:, 1:]
-    for step in range(1, steps + 1):
+    seen = np.eye(4)[2 * y[:, :-1] + y[:, 1:]].reshape(n, SEGMENT - 1, 2, 2)
+
+    def gradient(parameters: np.ndarray) -> np.ndarray:
         w, pairs = parameters[:width], parameters[width:].reshape(2, 2)
         score = np.stack([np.zeros((n, SEGMENT)), x @ w], 2)
         ahead, behind = np.zeros_like(score), np.zeros_like(score)
@@ -150,18 +167,32 @@ def fit_field(chains: list[np.ndarray], labels: list[int], width: int, steps: in
         total = np.logaddexp(*ahead[np.arange(n), last].T)
         content = np.exp(ahead[..., 1] + behind[..., 1] - total[:, None]) * real
         pair = np.exp(ahead[:, :-1, :, None] + pairs + (score + behind)[:, 1:, None, :] - total[:, None, None, None])
-        pair *= both[..., None, None]
-        seen = np.zeros((n, 2, 2))
-        seen[np.arange(n), y, y] = both.sum(1)
-        gradient = np.concatenate([
-            np.einsum("n,nt,ntf->f", weight, (y[:, None] - content) * real, x),
-            np.einsum("n,nab->ab", weight, seen - pair.sum(1)).ravel()]) - penalty * parameters
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient ** 2 - square)
-        parameters = parameters + 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+        return np.concatenate([
+            np.einsum("n,nt,ntf->f", weight, y * real - content, x),
+            np.einsum("n,nt,ntab->ab", weight, both, seen - pair).ravel()]) - penalty * parameters
+
+    parameters = _ascend(gradient, width + 4, steps)
     return LineField(parameters[:width], parameters[width:].reshape(2, 2))
 
 
+def fit_field(chains: list[np.ndarray], labels: Sequence[int], width: int, doubt: float = 2.0) -> LineField:
+    """Fit on texts with one label each, of which single lines may deserve the other.
+
+    Weights for single lines come first. A line takes its text's label unless they speak
+    against it by more than `doubt` (log-odds). From these lines the field learns how
+    content and boilerplate look and follow each other. With one label only there is
+    nothing to tell apart, and all lines count as content.
+    """
+    y, n = np.array(labels, int), np.array([len(c) for c in chains])
+    lines = np.bincount(y, n, minlength=2) if len(y) else np.zeros(2)
+    if not lines.all():
+        return LineField(np.zeros(width), np.zeros((2, 2)))
+    weights = 0.5 / lines[y]  # both labels weigh the same, however rare one is
+    single = fit_line_weights(chains, y, weights)
+    return fit_chain(chains, [(c @ single >= doubt * (1 - 2 * k)).astype(int) for c, k in zip(chains, y, strict=True)],
+                     weights, width)
+
+
 def document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The line features of each labelled text."""
     for batch in batches:

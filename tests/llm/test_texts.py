@@ -165,6 +165,21 @@ def test_viterbi_finds_the_best_labels():
         assert (field.decode(x) == choices[int(np.argmax(scores))]).all()
 
 
+def test_lines_of_one_text_get_both_labels():
+    # made-up articles and menus; each text of the fit has one label only
+    article = [f"Member {i} of the council spoke about plan {i * 7} for the river." for i in range(15)]
+    menu = [f"{w} | {w[::-1]} ***" for w in "home about contact login register search cart help news".split()]
+
+    def features(rows):
+        data = "\n".join(rows).encode()
+        return lines.read_lines(np.frombuffer(data, np.uint8), np.array([0, len(data)])).features
+
+    texts = [(article[k:k + 6], 1) for k in range(9)] + [(menu[k:k + 4] + article[k:k + 1], 0) for k in range(5)]
+    field = lines.fit_field([features(rows) for rows, _ in texts], [y for _, y in texts], features(menu).shape[1])
+    assert field.decode(features(article + menu)).tolist() == [True] * len(article) + [False] * len(menu)
+    assert field.decode(features(menu + article)).tolist() == [False] * len(menu) + [True] * len(article)
+
+
 @pytest.mark.parametrize(("job", "column", "least"), [
     (toxicity.toxic_documents, "toxic", 0.9), (quality.quality_documents, "quality", 0.97)])
 def test_held_out_labels(spark, data_root, job, column, least):
