@@ -76,13 +76,45 @@ def choose_terms(terms: list[np.ndarray], y: np.ndarray, most: int, least_docume
     return np.sort(names[best[chi[best] > 0]])
 
 
+def choose_partners(terms: list[np.ndarray], y: np.ndarray, known: np.ndarray, commonest: int = 2048,
+                    chance: float = 1e-3) -> np.ndarray:
+    """Terms that matter only beside another one, with that other one, among the `commonest` terms.
+
+    Of the documents with one term, those that also have the other must have so different a
+    share of label 1 that any such pair turns up by mere chance with probability `chance` at most
+    (Chernoff's bound over all pairs). Terms in `known` tell the labels apart alone and are not looked for.
+    """
+    names, n = np.unique(np.concatenate([*terms, np.zeros(0, np.uint64)]), return_counts=True)
+    names = np.sort(names[np.argsort(-n, kind="stable")[:commonest]])
+    x = presence(np.concatenate([*terms, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, terms)]), names)
+    new = ~np.isin(names, known)
+    found = np.zeros(len(names), bool)
+    least = np.log(max(len(names), 1) ** 2 / chance)
+    for low in range(0, len(names), 256):
+        one = x[:, low:low + 256]
+        both, toxic = one.T @ x[:, new], (one * y[:, None]).T @ x[:, new]
+        share = np.clip((one.T @ y / np.maximum(one.sum(0), 1))[:, None], 1e-6, 1 - 1e-6)
+        seen = np.clip(toxic / np.maximum(both, 1), 1e-6, 1 - 1e-6)
+        surprise = both * (seen * np.log(seen / share) + (1 - seen) * np.log((1 - seen) / (1 - share)))
+        first, second = np.nonzero(surprise > least)
+        found[low + first] = True
+        found[np.flatnonzero(new)[second]] = True
+    return names[found]
+
+
 def fit_machine(terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, most_terms: int = 512,
                 least_documents: int = 4, steps: int = 400, penalty: float = 1e-4) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss over all rows. With one label only, every text gets its share."""
+    """Fit by Adam on the logistic loss over all rows. With one label only, every text gets its share.
+
+    The machine sees at most `most_terms` terms that tell the labels apart alone, and those that do in pairs.
+    """
     y = np.asarray(labels, np.float32)
     share = (y.sum() + 0.5) / (len(y) + 1)
     bias = float(np.log(share / (1 - share)))
-    chosen = choose_terms(terms, y, most_terms, least_documents) if 0 < y.sum() < len(y) else np.zeros(0, np.uint64)
+    chosen = np.zeros(0, np.uint64)
+    if 0 < y.sum() < len(y):
+        alone = choose_terms(terms, y, most_terms, least_documents)
+        chosen = np.union1d(alone, choose_partners(terms, y, alone))
     rng = np.random.default_rng(7)
     model = FactorizationMachine(chosen, bias, np.zeros(len(chosen), np.float32),
                                  rng.normal(0, 0.05, (len(chosen), rank)).astype(np.float32))

@@ -180,6 +180,20 @@ def test_lines_of_one_text_get_both_labels():
     assert field.decode(features(menu + article)).tolist() == [False] * len(menu) + [True] * len(article)
 
 
+def test_terms_that_only_matter_in_pairs():
+    # made-up terms: label 1 has both of 1 and 2 or neither, so each alone says nothing
+    rng = np.random.default_rng(6)
+    one, label = rng.integers(0, 2, (2, 1200))
+    two = np.where(label == 1, one, 1 - one)
+    terms = [np.array(sorted({*([1] if a else []), *([2] if b else []), *rng.integers(3, 60, 12).tolist()}), np.uint64)
+             for a, b in zip(one, two)]
+    assert toxicity.choose_terms(terms[:800], label[:800].astype(float), 512, 4).tolist() == []
+    model = toxicity.fit_machine(terms[:800], label[:800])
+    assert model.terms.tolist() == [1, 2]
+    x = toxicity.presence(np.concatenate(terms[800:]), np.cumsum([0, *map(len, terms[800:])]), model.terms)
+    assert ((model.score(x) >= 0.5) == label[800:]).all()
+
+
 @pytest.mark.parametrize(("job", "column", "least"), [
     (toxicity.toxic_documents, "toxic", 0.9), (quality.quality_documents, "quality", 0.97)])
 def test_held_out_labels(spark, data_root, job, column, least):
