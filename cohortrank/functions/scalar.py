@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cohortrank import spec
 
-# A decimal number: optional minus, then digits with an optional fraction or a
-# bare leading point (".615").
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# A decimal number between white space: optional minus, then digits with an
+# optional fraction or a bare leading point (".615").
+DECIMAL_PATTERN = r"^\s*(-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+))\s*$"
+INTEGER_PATTERN = r"^\s*(-?[0-9]+)\s*$"
 
 
 def _col(c) -> Column:
@@ -34,14 +34,12 @@ def null_non_finite(c) -> Column:
 
 def parse_decimal(c) -> Column:
     """Text to double; a dash, `NaN`, `inf`, `1,234`, `1d` or empty text give null."""
-    t = strip_space(c)
-    return null_non_finite(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
+    return null_non_finite(F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double"))
 
 
 def parse_int(c) -> Column:
     """Text to int of the trimmed text; anything else (or overflow) is null."""
-    t = strip_space(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    return F.regexp_extract(_col(c), INTEGER_PATTERN, 1).try_cast("int")
 
 
 def is_bad_parse(raw, parsed) -> Column:

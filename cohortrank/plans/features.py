@@ -194,8 +194,13 @@ def pairs_within_boards(rows: DataFrame, rank_col: str = "rank", unranked: int =
     return j.where(F.col("_rb") < F.col("_rw")).drop("_rb", "_rw")
 
 
+ROWS_PER_SALT = 5000  # of the largest board: each row makes up to 60 pairs
+
+
 def preference_pairs(spark: SparkSession, data_dir: str, year: int = spec.DEFAULT_HOLDOUT) -> DataFrame:
     typed = T.typed_prospects(spark, data_dir)
     train = typed.where(F.col("draft_year").isNull() | (F.col("draft_year") != year))
     rows = train.select(*KEY, S.recode_unranked(F.col("pick"), spec.UNRANKED_TREE).alias("rank"))
-    return pairs_within_boards(rows).select("board_id", "better_row_no", "worse_row_no")
+    sizes = T.read_table(spark, data_dir, "prospect_rows").groupBy("board_id").agg(F.count("*").alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    return pairs_within_boards(rows, salts=1 + largest // ROWS_PER_SALT).select("board_id", "better_row_no", "worse_row_no")
