@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortrank.plans import cleaning, pages, storage
 from cohortrank.plans.workspace import job_path
 from cohortrank.sources import csv_files
+from cohortrank.sources import html as H
 from cohortrank.sources import tables as T
 from cohortrank.sources.html import parse_page
 
@@ -161,3 +162,11 @@ def test_yearly_files_by_header_and_year(spark, tmp_path):
         csv_files.scan_cohort_files(spark, str(tmp_path))
     with pytest.raises(ValueError, match="2015"):
         csv_files.scan_cohort_files(spark, str(tmp_path), [2015])
+
+
+def test_pages_are_parsed_few_at_a_time(spark):
+    # an Arrow batch would hold thousands of pages at once
+    pages = spark.createDataFrame([("<a href='/x'>x</a>",), (None,)], "html string").select(H.parsed("html").alias("page"))
+    plan = pages._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert [r.page and r.page.hrefs for r in pages.collect()] == [["/x"], None]
