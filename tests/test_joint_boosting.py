@@ -90,3 +90,16 @@ def test_presets_meet_on_the_same_rows(spark, small_dir):
     ranks = blended.groupBy("board_id").agg(F.count("*").alias("n"), F.count_distinct("predicted").alias("d"),
                                             F.max("predicted").alias("m"))
     assert ranks.where("n != d or n != m").count() == 0
+
+
+def test_stored_scores_change_no_tree_and_tasks_are_bounded(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(0, b, i, i + 1 if i < 9 else 999, rng.integers(0, 64, 2, np.uint8).tobytes()) for b in range(60) for i in range(15)]
+    frame = spark.createDataFrame(rows, "model int, board_id long, row_no int, rank int, bins binary").cache()
+    whole = JB.fit_pairwise(frame, 1, 2, rounds=4, depth=2)
+    monkeypatch.setattr(JB, "STORED_ROUNDS", 1)
+    stored = JB.fit_pairwise(frame, 1, 2, rounds=4, depth=2)
+    for name in ("features", "cuts", "leaves", "losses"):
+        assert np.allclose(getattr(whole, name), getattr(stored, name))
+    monkeypatch.setattr(JB, "ROWS_PER_TASK", 1)
+    assert JB.board_blocks(frame, 999).rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
