@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from cohortrank import spec
 from cohortrank.models import neural as N
 from cohortrank.operators import features as X
-from cohortrank.plans import presets
+from cohortrank.plans import features, presets
 from cohortrank.sources import tables as T
 
 
@@ -52,3 +52,21 @@ def test_codes_of_several_columns_and_groups(spark):
     got = {(r.g, r.s, r.t): (r.i, r.j) for r in X.label_encode(df, {"s": "i", "t": "j"}, ["g"]).collect()}
     assert got == {(1, "b", "x"): (1, 1), (1, None, "b"): (2, 0), (1, "a", None): (0, 2),
                    (2, "b", "b"): (0, 0), (2, "z", "b"): (1, 0), (2, "b", None): (0, 1)}
+
+
+def test_more_rows_do_not_mean_more_networks_to_add_up(spark, monkeypatch):
+    monkeypatch.setattr(N, "SHARD_ROWS", 2)
+    monkeypatch.setattr(N, "SHARDS_PER_TASK", 1)
+    rows = spark.range(1, 801).select(F.lit(0).alias("model"), F.col("id").alias("place"),
+                                      F.array(F.col("id").cast("double")).alias("features"), F.lit(1.0).alias("label"))
+    data = N.shards(rows, {0: 800})
+    per_task = data.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("shard").alias("first")).collect()
+    assert len(per_task) == 3 * spark.sparkContext.defaultParallelism
+    assert sum(r.n for r in per_task) == 400
+    # every task has work while only the first places are used
+    assert max(r.first for r in per_task) < len(per_task)
+
+
+def test_heights_are_read_once_for_all_inputs(spark, small_dir):
+    plan = features.neural_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"[\s-]*([0-9]+)[\s-]+([0-9]+)") == 2  # feet and inches
