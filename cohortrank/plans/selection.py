@@ -16,6 +16,7 @@ from cohortrank import spec
 from cohortrank.functions import scalar as S
 from cohortrank.models import linear as L
 from cohortrank.operators import features as X
+from cohortrank.plans.workspace import cut_lineage
 from cohortrank.sources import tables as T
 
 CANDIDATES = ["inches", "wt", "age", "gp", *spec.STAT_COLUMNS]
@@ -108,8 +109,9 @@ def drafted_chances(typed: DataFrame, year: int, features: Sequence[str] = tuple
     T.require_year(typed, year)
     held = F.coalesce(F.col("draft_year") == year, F.lit(False))
     drafted = F.coalesce(F.col("pick") > 0, F.lit(False))
-    rows = typed.select("board_id", "row_no", "player", held.alias("held"), drafted.alias("drafted"),
-                        drafted.cast("double").alias("label"), *features)
+    # stored, so that the text is parsed once for the means, the fit and the chances
+    rows = cut_lineage(typed.select("board_id", "row_no", "player", held.alias("held"), drafted.alias("drafted"),
+                                    drafted.cast("double").alias("label"), *features))
     filled = X.impute_mean(rows, features, ["held"]).fillna(0.0, list(features))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(filled)
     # no penalty; so small a tolerance runs the fit to the maximum of the likelihood
