@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.operators import features as X
 from cohortrank.operators import ranking as R
+from cohortrank.operators.joins import salted_group_join
 from cohortrank.plans import features, presets
 from cohortrank.sources import tables as T
 from cohortrank.streaming import upserts
@@ -68,3 +69,32 @@ def test_stream_survives_a_failed_write(spark, small_dir, tmp_path, monkeypatch)
 def test_exact_sample_counts(spark):
     rows = spark.range(1000).withColumnRenamed("id", "row_no")
     assert X.exact_sample_flag(rows, ["row_no"], lambda n: 137, 1, "chosen", 0.5).where("chosen").count() == 137
+
+
+def test_sides_of_every_held_out_year(spark):
+    rows = [(y, i, t) for i, (y, t) in enumerate([(1, "b"), (2, "a"), (None, "c"), (1, None), (2, "b"), (3, "c"), (1, "a")])]
+    df = spark.createDataFrame(rows, "year int, id int, team string").repartition(4)
+    coded = X.label_encode_sides(df, {"team": "code"}, "year", [1, 2])
+    got = {r.id: (list(r.code), list(r.ranks)) for r in R.rank_in_sides(coded, "year", [1, 2], [F.col("id").desc()]).collect()}
+    for year, i, team in rows:
+        for at, held in enumerate((1, 2)):
+            side = [r for r in rows if (r[0] == held) == (year == held)]
+            values = sorted({r[2] for r in side if r[2]}) + [None]
+            assert (got[i][0][at], got[i][1][at]) == (values.index(team), sum(r[1] >= i for r in side))
+
+
+def test_upserts_do_not_rewrite_the_table_for_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGED", 2)
+    version, written = (["k"], ("v",)), []
+    for batch in range(7):
+        rows = spark.createDataFrame([(batch, 0), (99, batch)], "k int, v int")
+        written.append(spark.read.parquet(upserts.upsert_latest(spark, str(tmp_path), rows, *version, batch)).count())
+    assert written == [2, 3, 2, 5, 2, 3, 2]
+    table = upserts.current_version(spark, str(tmp_path), *version).collect()
+    assert sorted(map(tuple, table)) == [*((k, 0) for k in range(7)), (99, 6)]
+
+
+def test_each_group_has_its_own_number_of_salts(spark):
+    rows = spark.createDataFrame([(g, i, 5 if g == 1 else 1) for g in (1, 2) for i in range(10)], "g int, i int, n int")
+    pairs = salted_group_join(rows, rows.select("g", F.col("i").alias("j"), "n"), ["g"], "n", F.xxhash64("i"))
+    assert pairs.columns == ["g", "i", "j"] and pairs.distinct().count() == pairs.count() == 200
