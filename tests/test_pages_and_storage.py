@@ -43,6 +43,25 @@ def test_parser_shapes():
     assert parse_page(None) is None
 
 
+def test_plain_pages_are_read_as_by_the_full_parser():
+    # made-up pages of plain markup, with what scraped pages have: entities, missing ends, cells outside rows
+    listing = LISTING.replace("'", '"')
+    for page in (listing, COLLEGE.replace("'", '"'), f"<!doctype html><title>A &amp; B</title>{listing}", "a<table><td>b</td><TD>c<title>d</title>&lt"):
+        plain, full = H._PageParser(), H._PageParser()
+        assert plain.handle_plain(page)
+        full.feed(page)
+        full.close()
+        assert plain.result() == full.result() == parse_page(page)
+    for page in ("<script>'<td>'</script>", "<table><td", "<a href='x'>", '<a href="?a&lt=1">'):
+        assert not H._PageParser().handle_plain(page)
+
+
+def test_records_look_for_their_table_once(spark):
+    profiles = spark.createDataFrame([(1, "u", COLLEGE)], "page_id long, url string, html string")
+    plan = pages.career_totals_frame(profiles)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(pages.COLLEGE_DIV) == 1
+
+
 def test_listing_rows_and_links(spark):
     pages_df = spark.createDataFrame(
         [(1, 10, "2016-01-01 00:00:00", LISTING), (1, 9, "2015-01-01 00:00:00", SHORT),
