@@ -83,6 +83,22 @@ def test_sides_of_every_held_out_year(spark):
             assert (got[i][0][at], got[i][1][at]) == (values.index(team), sum(r[1] >= i for r in side))
 
 
+def test_a_hash_deals_rows_that_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def year(i):
+        computed.add(1)
+        return i % 3
+
+    rows = spark.range(300).select("id", year("id").alias("year"), F.xxhash64("id").alias("h"))
+    ranked = R.rank_in_sides(rows, "year", [1], [F.col("h"), F.col("id")], spread=F.col("h")).collect()
+    assert computed.value == 300
+    for held in (True, False):
+        side = sorted((r.h, r.ranks[0]) for r in ranked if (r.year == 1) == held)
+        assert [rank for _, rank in side] == list(range(1, len(side) + 1))
+
+
 def test_upserts_do_not_rewrite_the_table_for_every_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MERGED", 2)
     version, written = (["k"], ("v",)), []
