@@ -103,3 +103,13 @@ def test_stored_scores_change_no_tree_and_tasks_are_bounded(spark, monkeypatch):
         assert np.allclose(getattr(whole, name), getattr(stored, name))
     monkeypatch.setattr(JB, "ROWS_PER_TASK", 1)
     assert JB.board_blocks(frame, 999).rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_light_work_gets_one_task_a_core(spark, monkeypatch):
+    rows = [(0, b, i, i + 1 if i < 9 else 999, bytes([i])) for b in range(60) for i in range(15)]
+    frame = spark.createDataFrame(rows, "model int, board_id long, row_no int, rank int, bins binary")
+    monkeypatch.setattr(JB, "ROWS_PER_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    assert JB.board_blocks(frame, 999).rdd.getNumPartitions() <= cores
+    monkeypatch.setattr(JB, "WORTH_A_TASK", 1)
+    assert JB.board_blocks(frame, 999).rdd.getNumPartitions() > cores
