@@ -135,6 +135,28 @@ def test_merge_is_idempotent(spark, small_dir):
     assert first == again
 
 
+def test_snapshots_compute_the_typed_rows_once(spark, tmp_path, monkeypatch):
+    # made-up rows: a repeat, an older version from another year, an undrafted and an unreadable pick, no year, no id
+    rows = [(1, 1, "c_2016.csv", "3", "2016"), (1, 1, "c_2016.csv", "3", "2016"), (1, 1, "c_2015.csv", "4", "2015"), (1, 2, "c_2016.csv", None, "2016"),
+            (1, 3, "c_2015.csv", "x", "2016"), (1, 4, "c.csv", "1", "2016"), (None, None, "c_2014.csv", "2", "2016")]
+    others = [c for c in storage.RAW_TEXT_COLUMNS if c not in ("source_file", "pick")]
+    spark.createDataFrame(rows, "board_id long, row_no int, source_file string, pick string, loaded_at string").withColumns(
+        {c: F.lit("20") for c in others}).write.parquet(f"{tmp_path}/prospect_rows.parquet")
+    typed, computed = T.typed_prospects, spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        computed.add(1)
+        return text
+
+    monkeypatch.setattr(T, "typed_prospects", lambda *a: typed(*a).withColumn("player", counted.asNondeterministic()("player")))
+    got = {r.stage: r.rows for r in storage.write_stage_snapshots(spark, str(tmp_path)).collect()}
+    assert got == {"train": 3, "test": 2, "cleaned": 2, "scored": 2} and computed.value == 5
+    train, test = (spark.read.parquet(job_path(spark, "write_stage_snapshots", str(tmp_path), name)) for name in ("train", "test"))
+    assert {(r.row_no, r.draft_year, r.rank, r.label) for r in train.collect()} == {(3, 2015, None, None), (4, None, 1, -1), (None, 2014, 2, -2)}
+    assert {(r.row_no, r.draft_year, r.rank, r.label) for r in test.collect()} == {(1, 2016, 3, -3), (2, 2016, 61, -61)}
+
+
 def test_gaps_in_listed_picks(spark):
     rows = "<tr><td>{}</td><td>x</td></tr>"
     table = "<table><thead><tr><th>Pick</th><th>Player</th></tr></thead><tbody>{}</tbody></table>"
