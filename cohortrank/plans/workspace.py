write_stage_snapshots: pass the typed rows on as a Parquet table

Symptom: Rows that were persisted for both labelled tables kept every shuffle partition, so each table was written as many small files.
Evidence: Over 12.9 million stored rows and 200 shuffle partitions the job started 902 tasks; 229 were enough while repeats were still dropped once per table.
Fix: The typed rows are written once to a Parquet table in the shared folder, which both labelled tables and the check for the year read. It is removed when they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1238 s, shuffle 6.91 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.81 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7719 -> 4364 s, shuffle 41.56 -> 19.43 GB, spill 23.22 -> 13.20 GB, read 11.66 -> 17.05 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1588 -> 1007 s, shuffle 6.91 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.81 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -9,6 +9,9 @@ invents a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +44,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+@contextmanager
+def written_once(df: DataFrame) -> Iterator[DataFrame]:
+    """`df` as a Parquet table in the shared folder, for steps that read it several times; it is removed after the `with` block.
+
+    Unlike persisted rows, which keep every shuffle partition, it gets files and tasks by its size.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_root(spark)}/cohortrank/passing/{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

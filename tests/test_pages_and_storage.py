@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cohortrank.plans import cleaning, pages, storage
-from cohortrank.plans.workspace import job_path
+from cohortrank.plans.workspace import job_path, shared_root
 from cohortrank.sources import csv_files
 from cohortrank.sources import html as H
 from cohortrank.sources import tables as T
@@ -155,6 +155,9 @@ def test_snapshots_compute_the_typed_rows_once(spark, tmp_path, monkeypatch):
     train, test = (spark.read.parquet(job_path(spark, "write_stage_snapshots", str(tmp_path), name)) for name in ("train", "test"))
     assert {(r.row_no, r.draft_year, r.rank, r.label) for r in train.collect()} == {(3, 2015, None, None), (4, None, 1, -1), (None, 2014, 2, -2)}
     assert {(r.row_no, r.draft_year, r.rank, r.label) for r in test.collect()} == {(1, 2016, 3, -3), (2, 2016, 61, -61)}
+    with pytest.raises(ValueError, match="1999"):
+        storage.write_stage_snapshots(spark, str(tmp_path), 1999)
+    assert train.count() == 3 and not os.listdir(f"{shared_root(spark).removeprefix('file:')}/cohortrank/passing")
 
 
 def test_gaps_in_listed_picks(spark):
