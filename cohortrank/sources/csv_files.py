@@ -9,11 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as Ty
 
 from cohortrank import spec
 from cohortrank.sources import tables as T
@@ -41,26 +39,20 @@ def read_yearly_files(spark: SparkSession, folder: str, columns: Collection[str]
     """The text of `columns` in all files of a folder, with the file's name as `source_file`.
 
     Files of other years than `years` are not read. A file that lacks a column fails the job.
-    Files with the same header are read in one scan, so small files of many years share tasks.
     """
-    alike: dict[tuple[str, ...], list[str]] = {}
+    parts = []
     for name, path in yearly_files(spark, folder, prefix, years).items():
-        header = tuple(spark.read.options(**CSV_TEXT).csv(path).columns)
-        lacks = [c for c in columns if c not in header]
+        rows = spark.read.options(**CSV_TEXT).csv(path)
+        lacks = [c for c in columns if c not in rows.columns]
         if lacks:
             raise ValueError(f"{name} lacks the columns {', '.join(lacks)}")
-        alike.setdefault(header, []).append(path)
-    if not alike:
+        parts.append(rows.select(*columns, F.lit(name).alias("source_file")))
+    if not parts:
         raise ValueError(f"no file {prefix}_<year>.csv in {folder}" + ("" if years is None else f" for {sorted(years)}"))
-    parts = []
-    for header, paths in alike.items():
-        schema = Ty.StructType([Ty.StructField(c, Ty.StringType()) for c in header])
-        rows = spark.read.options(**CSV_TEXT).schema(schema).csv(paths)
-        # a yearly file may be a folder of parts: its year stands behind the prefix, up to the next slash
-        at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths[0]).toUri().toString().rindex("_") + 1
-        ending = F.substring_index(F.substr(rows.metadataColumn("_metadata")["file_path"], F.lit(at)), "/", 1)
-        parts.append(rows.select(*columns, F.concat(F.lit(prefix), ending).alias("source_file")))
-    return reduce(DataFrame.union, parts)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.union(part)
+    return rows
 
 
 def scan_cohort_files(spark: SparkSession, folder: str, years: Collection[int] | None = None) -> DataFrame:
